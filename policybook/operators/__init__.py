@@ -2,5 +2,5 @@
 
 from policybook.operators import (
     approximate, changes, claims, customers, exposure, preparation, premium, profitability, quality,
-    scenarios,
+    scenarios, scoring,
 )

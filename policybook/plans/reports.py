@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from policybook.functions.columns import KEY
 from policybook.operators import (
     approximate, changes, claims as claim_ops, customers, exposure, preparation, premium,
-    profitability, quality, scenarios,
+    profitability, quality, scenarios, scoring,
 )
 from policybook.sources import raw
 from policybook.sources.curated import curate_claims, curate_policies, superseded_claim_revisions
@@ -514,3 +514,10 @@ def approx_loss_ratio_from_sample(spark: SparkSession, data_dir: str, fraction:
                                   seed: int = SEED, salt: str = "estimate") -> DataFrame:
     """Portfolio loss ratio estimated from a keyed 1% sample of policies."""
     return approximate.sampled_loss_ratio(*_pc(spark, data_dir), fraction, seed, salt)
+
+
+# Scoring ----------------------------------------------------------------------
+
+def claim_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every policy scored with its estimated chance of claiming."""
+    return scoring.claim_propensity_scores(*_pc(spark, data_dir))

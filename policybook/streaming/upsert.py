@@ -1,0 +1,85 @@
+"""Upserting a micro-batch into a table hash-bucketed on its natural key.
+
+A table kept current by a stream is stored as Parquet partitioned by
+``bucket = pmod(xxhash64(key), n_buckets)``. For each micro-batch:
+
+1. the batch's rows get their bucket, and the set of buckets it touches is
+   read (at most ``n_buckets`` small integers);
+2. only those buckets of the table are read (partition pruning) and merged
+   with the batch by the caller's rule, for example "latest version per key";
+3. the merged rows are checkpointed to the shared checkpoint folder, which
+   cuts their lineage from the files about to be replaced;
+4. they are written with dynamic partition overwrite, which replaces just
+   the touched buckets, atomically per job commit.
+
+The merge rule must be idempotent (merging rows already in the table changes
+nothing), so a batch replayed after a failure, or after a restart that lost
+the commit of its progress, leaves the same table. Untouched buckets are
+never rewritten, so the cost of a batch grows with the buckets it touches
+rather than with the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "bucket"
+
+
+def bucket_of(n_buckets: int, *cols: str | Column) -> Column:
+    """Bucket number of a key: ``pmod(xxhash64(key), n_buckets)``."""
+    return F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int")
+
+
+def with_bucket_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` read with ``schema``, or no rows before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def replace_buckets(df: DataFrame, path: str) -> None:
+    """Writes ``df`` over the buckets it holds, leaving the others in place."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def touched_buckets(batch: DataFrame) -> list[int]:
+    """The distinct buckets of a batch: at most ``n_buckets`` integers."""
+    return [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
+
+
+def upsert(batch: DataFrame, path: str, schema: T.StructType,
+           merge: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame | None, list[int]]:
+    """Merges ``batch`` (already carrying ``bucket``) into the table at ``path``.
+
+    ``merge`` receives the touched buckets' old rows together with the batch
+    rows and returns their new content. Returns the new content of the
+    touched buckets, checkpointed, and the list of touched buckets.
+    """
+    spark = batch.sparkSession
+    buckets = touched_buckets(batch)
+    if not buckets:
+        return None, []
+    full_schema = with_bucket_schema(schema)
+    old = read_or_empty(spark, path, full_schema).filter(F.col(BUCKET).isin(buckets))
+    merged = merge(old.unionByName(batch.select(*full_schema.names))).checkpoint()
+    replace_buckets(merged, path)
+    return merged, buckets
+
+
+def totals_by_bucket(merged: DataFrame, path: str, keys: Sequence[str | Column],
+                     aggs: Sequence[Column]) -> None:
+    """Recomputes per-bucket totals for the touched buckets and replaces them."""
+    totals = merged.groupBy(BUCKET, *keys).agg(*aggs)
+    replace_buckets(totals, path)
