@@ -97,6 +97,11 @@ def curate_claims(raw: DataFrame) -> DataFrame:
     except that exact repeats count once. Orphans, null keys and claims
     outside cover stay too: they count in totals by claim date and drop out
     of joins to the policy book.
+
+    The feed guarantees that rows agreeing on reference and report time are
+    copies, so repeats among rows without a reference are found on
+    ``reported_at`` alone. Comparing whole rows would make every claim
+    report read the long free-text ``description`` column.
     """
     valid = raw.filter(F.col("claim_amount").isNotNull())
     latest = Window.partitionBy("claim_ref").orderBy(F.col("reported_at").desc())
@@ -106,7 +111,7 @@ def curate_claims(raw: DataFrame) -> DataFrame:
         .filter(F.col("_rn") == 1)
         .drop("_rn")
     )
-    without_ref = valid.filter(F.col("claim_ref").isNull()).dropDuplicates()
+    without_ref = valid.filter(F.col("claim_ref").isNull()).dropDuplicates(["reported_at"])
     return add_claim_period(with_ref.unionByName(without_ref)).select(*CLAIM_COLUMNS)
 
 
