@@ -20,6 +20,7 @@ from policybook.plans.storage import new_run_dir, write_table
 from policybook.sources import raw
 from policybook.sources.curated import (
     curate_claims, curate_policies, rejected_claims, rejected_policies, superseded_claim_revisions,
+    valid_policies,
 )
 
 AS_OF = "2026-02-28"
@@ -59,7 +60,7 @@ def merge_policy_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     same book.
     """
     run = new_run_dir(spark, "merge_policy_changes", out_dir)
-    book = curate_policies(raw.read_policies(spark, data_dir))
+    book = valid_policies(raw.read_policies(spark, data_dir))
     merged = changes.merge_policy_changes(book, raw.read_policy_changes(spark, data_dir))
     return write_table(merged, f"{run}/policies_merged")
 

@@ -23,7 +23,7 @@ from policybook.operators import (
     profitability, quality, scenarios, scoring,
 )
 from policybook.sources import raw
-from policybook.sources.curated import curate_claims, curate_policies, superseded_claim_revisions
+from policybook.sources.curated import curate_claims, curate_policies, superseded_claim_revisions, valid_policies
 
 AS_OF = "2026-02-28"
 SALE_YEAR = 2024
@@ -47,6 +47,15 @@ def _pc(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return policy_book(spark, data_dir), claim_table(spark, data_dir)
 
 
+def _book_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid policy rows, not yet de-duplicated, and the change feed.
+
+    The version window keeps each key's latest valid row itself, so the book
+    is shuffled once, together with the feed.
+    """
+    return valid_policies(raw.read_policies(spark, data_dir)), raw.read_policy_changes(spark, data_dir)
+
+
 # Loss ratios -----------------------------------------------------------------
 
 def _ratio(spark, data_dir, by, basis, policies=None):
@@ -126,7 +135,7 @@ def loss_ratio_by_sales_channel(spark: SparkSession, data_dir: str) -> DataFrame
 
 def loss_ratio_by_tenure_merged_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book-basis loss ratio per tenure after the change feed is merged."""
-    merged = changes.merge_policy_changes(policy_book(spark, data_dir), raw.read_policy_changes(spark, data_dir))
+    merged = changes.merge_policy_changes(*_book_and_changes(spark, data_dir))
     return changes.merged_book_loss_ratio(merged, claim_table(spark, data_dir))
 
 
@@ -382,18 +391,18 @@ def duplicate_policy_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned history of each policy from the book and the change feed."""
-    return changes.policy_history(policy_book(spark, data_dir), raw.read_policy_changes(spark, data_dir))
+    return changes.policy_history(*_book_and_changes(spark, data_dir))
 
 
 def policy_snapshot_as_of(spark: SparkSession, data_dir: str, at: str = SNAPSHOT_AT) -> DataFrame:
     """The book as it stood at instant ``at``."""
-    versions = changes.policy_history(policy_book(spark, data_dir), raw.read_policy_changes(spark, data_dir))
+    versions = changes.policy_history(*_book_and_changes(spark, data_dir))
     return changes.snapshot_as_of(versions, at)
 
 
 def cancellations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applied cancellations per month of effect with the premium cancelled."""
-    return changes.cancellations_by_month(policy_book(spark, data_dir), raw.read_policy_changes(spark, data_dir))
+    return changes.cancellations_by_month(*_book_and_changes(spark, data_dir))
 
 
 # Preparation ------------------------------------------------------------------

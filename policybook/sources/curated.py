@@ -52,14 +52,10 @@ def rejected_policies(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", policy_rejection_reason()).filter(F.col("reason").isNotNull())
 
 
-def curate_policies(raw: DataFrame) -> DataFrame:
-    """The curated policy book: one row per key, from its latest valid row.
-
-    The sale date is parsed, the vehicle segment normalised, and rows that
-    break a validation rule are left out. Among the valid rows of a key the
-    one loaded last wins; exact repeats collapse into one.
-    """
-    valid = (
+def valid_policies(raw: DataFrame) -> DataFrame:
+    """Raw policy rows that pass validation, with the sale date parsed and the
+    vehicle segment normalised; a key may still appear more than once."""
+    return (
         raw.withColumn("reason", policy_rejection_reason())
         .filter(F.col("reason").isNull())
         .drop("reason")
@@ -68,6 +64,16 @@ def curate_policies(raw: DataFrame) -> DataFrame:
             "vehicle_class": normalize_class("vehicle_class"),
         })
     )
+
+
+def curate_policies(raw: DataFrame) -> DataFrame:
+    """The curated policy book: one row per key, from its latest valid row.
+
+    The sale date is parsed, the vehicle segment normalised, and rows that
+    break a validation rule are left out. Among the valid rows of a key the
+    one loaded last wins; exact repeats collapse into one.
+    """
+    valid = valid_policies(raw)
     latest = Window.partitionBy(*KEY).orderBy(F.col("loaded_at").desc())
     return (
         valid.withColumn("_rn", F.row_number().over(latest))
