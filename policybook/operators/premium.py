@@ -34,6 +34,21 @@ def tenure_days(days_per_year: int = DAYS_PER_YEAR):
     return (F.col("policy_tenure") * F.lit(days_per_year)).cast("int")
 
 
+def policy_detail(policies: DataFrame, as_of: str | dt.date, days_per_year: int = DAYS_PER_YEAR) -> DataFrame:
+    """Each policy with sale day, sale month, tenure days and days elapsed.
+
+    ``days_elapsed`` counts from the sale to ``as_of`` and is negative for
+    later sales; tenure days ignore leap days.
+    """
+    return policies.select(
+        "customer_id", "vehicle_id", "policy_tenure", "purchase_date", "start_date", "end_date", "premium",
+        F.dayofmonth("purchase_date").alias("purchase_day"),
+        F.month("purchase_date").alias("purchase_month"),
+        tenure_days(days_per_year).alias("tenure_days"),
+        F.datediff(_date(as_of), F.col("purchase_date")).alias("days_elapsed"),
+    )
+
+
 def sold_in_year(policies: DataFrame, year: int) -> DataFrame:
     """Policies sold in calendar ``year``, with ``purchase_month`` added.
 

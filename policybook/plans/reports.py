@@ -492,14 +492,7 @@ def scenario_loss_ratios(spark: SparkSession, data_dir: str, seed: int = SEED) -
 
 def policy_detail(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Each policy with sale day, sale month, tenure days and days elapsed."""
-    book = policy_book(spark, data_dir)
-    return book.select(
-        *KEY, "policy_tenure", "purchase_date", "start_date", "end_date", "premium",
-        F.dayofmonth("purchase_date").alias("purchase_day"),
-        F.month("purchase_date").alias("purchase_month"),
-        premium.tenure_days().alias("tenure_days"),
-        F.datediff(F.to_date(F.lit(as_of)), F.col("purchase_date")).alias("days_elapsed"),
-    )
+    return premium.policy_detail(policy_book(spark, data_dir), as_of)
 
 
 # Approximate ------------------------------------------------------------------
