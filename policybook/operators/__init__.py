@@ -1,6 +1,6 @@
 """Table operators over the curated policy book and claim table."""
 
 from policybook.operators import (
-    approximate, changes, claims, customers, exposure, preparation, premium, profitability, quality,
+    actuarial, approximate, changes, claims, customers, exposure, preparation, premium, profitability, quality,
     scenarios, scoring,
 )

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions.columns import MONEY_SUM, money_sum, ratio
@@ -79,7 +79,8 @@ def daily_premium_rate(policies: DataFrame, days_per_year: int = DAYS_PER_YEAR)
     ).withColumn("daily_premium", ratio("total_premium", "total_tenure_days"))
 
 
-def _coverage_elapsed(as_of: str | dt.date, days_per_year: int):
+def coverage_days(as_of: str | dt.date, days_per_year: int = DAYS_PER_YEAR):
+    """Days of each policy's cover before ``as_of``, from 0 to its tenure days."""
     td = tenure_days(days_per_year)
     elapsed = F.datediff(_date(as_of), F.col("start_date"))
     return F.least(F.greatest(elapsed, F.lit(0)), td)
@@ -92,7 +93,7 @@ def earned_by_group(policies: DataFrame, as_of: str | dt.date, by: list[str],
     Premium × elapsed days is summed exactly in decimal per group and
     tenure, and divided by the tenure days only on those few sums.
     """
-    weighted = (F.col("premium") * _coverage_elapsed(as_of, days_per_year)).cast(MONEY_SUM)
+    weighted = (F.col("premium") * coverage_days(as_of, days_per_year)).cast(MONEY_SUM)
     per_tenure = policies.groupBy(*by, "policy_tenure").agg(
         F.sum(weighted).alias("_weighted"), money_sum("premium").alias("_premium"))
     share = F.col("_weighted").cast("double") / (F.col("policy_tenure") * F.lit(days_per_year))
@@ -154,17 +155,22 @@ def unearned_premium(policies: DataFrame, as_of: str | dt.date, by: list[str]) -
     ).orderBy(*by)
 
 
-def _daily_earning(policies: DataFrame, from_day: str | dt.date | None,
-                   days_per_year: int) -> DataFrame:
-    """Per day of the book's span: the premium earned that day and the
-    number of policies earning, from a sweep over rate changes."""
+def daily_earning(policies: DataFrame, from_day: str | dt.date | None = None,
+                  days_per_year: int = DAYS_PER_YEAR, amount: Column | None = None) -> DataFrame:
+    """Per day of the book's span: the amount earned that day and the number
+    of policies earning, from a sweep over rate changes.
+
+    Each policy earns ``amount`` (its premium by default) evenly over its
+    tenure days; with ``from_day`` only days on or after it count.
+    """
     td = tenure_days(days_per_year)
+    total = F.col("premium") if amount is None else amount
     first = F.col("start_date") if from_day is None else F.greatest(F.col("start_date"), _date(from_day))
     last_excl = F.date_add(F.col("start_date"), td)
     rated = (
         policies.select(
             first.alias("first_day"), last_excl.alias("end_day"),
-            (F.col("premium").cast("double") / td).alias("rate"),
+            (total.cast("double") / td).alias("rate"),
         )
         .filter(F.col("first_day") < F.col("end_day"))
     )
@@ -195,7 +201,7 @@ def earned_premium_by_month(policies: DataFrame, days_per_year: int = DAYS_PER_Y
 
     With ``from_day`` only days on or after it count.
     """
-    daily = _daily_earning(policies, from_day, days_per_year)
+    daily = daily_earning(policies, from_day, days_per_year)
     return (
         daily.groupBy(F.trunc("day", "month").alias("month"))
         .agg(F.sum("earned").alias("earned_premium"), F.max("earning_policies").alias("_n"))

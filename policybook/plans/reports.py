@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from policybook.functions.columns import KEY
 from policybook.operators import (
-    approximate, changes, claims as claim_ops, customers, exposure, preparation, premium,
+    actuarial, approximate, changes, claims as claim_ops, customers, exposure, preparation, premium,
     profitability, quality, scenarios, scoring,
 )
 from policybook.sources import raw
@@ -523,3 +523,20 @@ def approx_loss_ratio_from_sample(spark: SparkSession, data_dir: str, fraction:
 def claim_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every policy scored with its estimated chance of claiming."""
     return scoring.claim_propensity_scores(*_pc(spark, data_dir))
+
+
+# Actuarial --------------------------------------------------------------------
+
+def earned_exposure_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policy-years of cover earned per calendar month."""
+    return actuarial.earned_exposure_by_month(policy_book(spark, data_dir))
+
+
+def claim_frequency_severity_by_class(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Claims per earned policy-year, average claim cost and pure premium per segment."""
+    return actuarial.claim_frequency_severity(*_pc(spark, data_dir), as_of)
+
+
+def chain_ladder_reserve(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Reserve for claims not yet reported, per sale cohort, by the chain-ladder method."""
+    return actuarial.chain_ladder_reserve(*_pc(spark, data_dir), as_of)

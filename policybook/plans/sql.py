@@ -191,7 +191,7 @@ GROUP BY month"""
 _POLICY_MONTHS = """
 R AS (SELECT premium, start_date, 365 * policy_tenure AS td,
              CAST(start_date + 365 * policy_tenure - 1 AS DATE) AS last_day_cover,
-             {first} AS first_day FROM P),
+             {first} AS first_day FROM {src}),
 PM AS (SELECT CAST(premium AS DOUBLE) / td AS rate, first_day, last_day_cover, CAST(m AS DATE) AS month
        FROM R, unnest(generate_series(date_trunc('month', first_day), date_trunc('month', last_day_cover),
                                       INTERVAL 1 MONTH)) AS g(m)
@@ -200,10 +200,10 @@ E AS (SELECT month, sum(rate * (date_diff('day', greatest(first_day, month), lea
         AS earned_premium
       FROM PM GROUP BY month)"""
 
-EARNED_PREMIUM_BY_MONTH_SQL = f"""{CURATED}, {_POLICY_MONTHS.format(first='start_date')}
+EARNED_PREMIUM_BY_MONTH_SQL = f"""{CURATED}, {_POLICY_MONTHS.format(first='start_date', src='P')}
 SELECT month, earned_premium FROM E"""
 
-RUNOFF_SCHEDULE_SQL = f"""{CURATED}, {_POLICY_MONTHS.format(first=f'greatest(start_date, {AS_OF})')}
+RUNOFF_SCHEDULE_SQL = f"""{CURATED}, {_POLICY_MONTHS.format(first=f'greatest(start_date, {AS_OF})', src='P')}
 SELECT month, earned_premium,
        sum(earned_premium) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_earned
 FROM E"""
@@ -518,6 +518,56 @@ SELECT count(*) AS sampled_policies, CAST(coalesce(sum(claims), 0) AS BIGINT) AS
        {_ratio('sum(claim_cost)', 'sum(premium)')} AS estimated_loss_ratio
 FROM B"""
 
+# Actuarial ------------------------------------------------------------------------
+
+EARNED_EXPOSURE_BY_MONTH_SQL = f"""{CURATED},
+YEARS AS (SELECT * REPLACE (CAST(policy_tenure AS DECIMAL(18,2)) AS premium) FROM P),
+{_POLICY_MONTHS.format(first='start_date', src='YEARS')}
+SELECT month, earned_premium AS exposure_years FROM E"""
+
+CLAIM_FREQUENCY_SEVERITY_BY_CLASS_SQL = f"""{CURATED},
+K2 AS (SELECT {KEY}, count(*) AS n, sum(claim_amount) AS cost FROM C
+       WHERE claim_date < {AS_OF} AND customer_id IS NOT NULL AND vehicle_id IS NOT NULL GROUP BY {KEY}),
+X AS (SELECT vehicle_class, count(*) AS policies,
+             sum(CAST(least(greatest(date_diff('day', start_date, {AS_OF}), 0), 365 * policy_tenure) AS DOUBLE) / 365)
+               AS exposure_years,
+             CAST(coalesce(sum(n), 0) AS BIGINT) AS claims, {_money('coalesce(sum(cost), 0)')} AS claim_cost
+      FROM P LEFT JOIN K2 USING ({KEY}) GROUP BY vehicle_class)
+SELECT *, {_ratio('claims', 'exposure_years')} AS frequency, {_ratio('claim_cost', 'claims')} AS severity,
+       {_ratio('claim_cost', 'exposure_years')} AS pure_premium
+FROM X"""
+
+CHAIN_LADDER_RESERVE_SQL = f"""{CURATED},
+J AS (SELECT CAST(year(purchase_date) AS INTEGER) AS cohort_year, CAST(month(purchase_date) AS INTEGER) AS cohort_month,
+             CAST(greatest((year(claim_date) * 12 + month(claim_date)) - (year(purchase_date) * 12 + month(purchase_date)),
+                           0) AS INTEGER) AS development, claim_amount
+      FROM C JOIN P USING ({KEY})
+      WHERE claim_date <= {AS_OF} AND CAST(reported_at AT TIME ZONE 'UTC' AS DATE) <= {AS_OF}),
+cells AS (SELECT cohort_year, cohort_month, development, sum(claim_amount) AS cost FROM J GROUP BY 1, 2, 3),
+coh AS (SELECT DISTINCT CAST(year(purchase_date) AS INTEGER) AS cohort_year,
+               CAST(month(purchase_date) AS INTEGER) AS cohort_month FROM P),
+aged AS (SELECT *, CAST((2026 * 12 + 2 - 1) - (cohort_year * 12 + cohort_month - 1) AS INTEGER) AS age_months
+         FROM coh),
+grid AS (SELECT cohort_year, cohort_month, age_months, CAST(d AS INTEGER) AS development
+         FROM aged, unnest(range(0, age_months + 1)) AS g(d) WHERE age_months >= 0),
+cum AS (SELECT g.*, {_money('coalesce(sum(c.cost) OVER (PARTITION BY g.cohort_year, g.cohort_month '
+                            'ORDER BY g.development ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)')}
+                 AS reported_cost
+        FROM grid AS g LEFT JOIN cells AS c USING (cohort_year, cohort_month, development)),
+cum2 AS (SELECT *, CAST(reported_cost AS DOUBLE) AS cumulative,
+                lead(CAST(reported_cost AS DOUBLE)) OVER (PARTITION BY cohort_year, cohort_month ORDER BY development)
+                  AS next_cumulative
+         FROM cum),
+f AS (SELECT development, coalesce(sum(next_cumulative) / NULLIF(sum(cumulative), 0), 1.0) AS factor
+      FROM cum2 WHERE next_cumulative IS NOT NULL GROUP BY development),
+t AS (SELECT development, product(factor) OVER (ORDER BY development
+                                                ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS tail_factor
+      FROM f)
+SELECT cohort_year, cohort_month, age_months, reported_cost, coalesce(tail_factor, 1.0) AS development_factor,
+       cumulative * coalesce(tail_factor, 1.0) AS ultimate_cost,
+       cumulative * coalesce(tail_factor, 1.0) - cumulative AS reserve
+FROM cum2 LEFT JOIN t USING (development) WHERE development = age_months"""
+
 # Streams: once the whole feed is consumed they equal these batch statements.
 
 STREAM_CLAIM_COST_BY_TENURE_SQL = f"""{CURATED}

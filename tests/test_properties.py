@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from policybook.functions.columns import KEY
@@ -128,18 +129,14 @@ def test_distinct_claimants_within_five_percent(claims):
         assert abs(row.claimants - truth) <= 0.05 * truth
 
 
-def test_propensity_scores_rank_claimants_above_others(spark):
-    from conftest import data_root
-
-    big = f"{data_root()}/sf0.1"
+def test_propensity_scores_rank_claimants_above_others(spark, sf01):
+    big = sf01
     scores = scoring.claim_propensity_scores(policy_book(spark, big), claim_table(spark, big)).cache()
     assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     holdout = scores.filter("in_holdout")
     n = scores.count()
     h = holdout.count()
     assert abs(h - 0.2 * n) <= 4 * math.sqrt(n * 0.2 * 0.8)
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(
         holdout.withColumn("label", F.col("has_claim").cast("double")))
     assert holdout.filter("has_claim").count() >= 500

@@ -87,6 +87,9 @@ CASES = [
     (reports.scenario_loss_ratios, sql.SCENARIO_LOSS_RATIOS_SQL),
     (reports.policy_detail, sql.POLICY_DETAIL_SQL),
     (reports.approx_loss_ratio_from_sample, sql.APPROX_LOSS_RATIO_FROM_SAMPLE_SQL),
+    (reports.earned_exposure_by_month, sql.EARNED_EXPOSURE_BY_MONTH_SQL),
+    (reports.claim_frequency_severity_by_class, sql.CLAIM_FREQUENCY_SEVERITY_BY_CLASS_SQL),
+    (reports.chain_ladder_reserve, sql.CHAIN_LADDER_RESERVE_SQL),
 ]
 
 JOB_CASES = [
