@@ -1,0 +1,24 @@
+"""Size checks before broadcasting a reference table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables (scenario rules, rate cards) up to this many rows are
+# broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Joins against reference tables use keys with few distinct values (a
+    tenure, a segment), so a shuffled join would put a large share of the
+    book into one task; broadcasting avoids the shuffle. The row count is
+    checked first, counting at most ``max_rows + 1`` rows; a larger table is
+    left to Spark's own join planning.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
