@@ -129,6 +129,16 @@ def test_distinct_claimants_within_five_percent(claims):
         assert abs(row.claimants - truth) <= 0.05 * truth
 
 
+def test_customer_size_split_matches_a_plain_join(book):
+    cols = [*KEY, "_customer_policies"]
+    split = scoring.with_customer_size(book, hot_threshold=100).select(*cols)
+    counts = book.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_customer_policies"))
+    plain = book.join(counts, "customer_id").select(*cols)
+    assert split.count() == book.count()
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    assert split.filter(F.col("_customer_policies") > 100).count() > 0
+
+
 def test_propensity_scores_rank_claimants_above_others(spark, sf01):
     big = sf01
     scores = scoring.claim_propensity_scores(policy_book(spark, big), claim_table(spark, big)).cache()
