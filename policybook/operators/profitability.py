@@ -6,8 +6,8 @@ bases, which must be named:
 ``"claim_rows"``
     Each claim of a policy is joined to its policy and both sums run over
     the joined rows. A policy's premium counts once per claim and policies
-    without claims drop out. This is how the original analysis computed its
-    ratios; it inflates them.
+    without claims drop out. This inflates ratios; it is kept so reports
+    computed that way can be reproduced and compared.
 ``"book"``
     Each policy counts its premium once, and its claim cost is the sum of
     its claims, 0 when it has none.

@@ -3,8 +3,8 @@
 Each function takes a Spark session and the folder holding the raw Parquet
 feeds (``policies``, ``claims``, ``policy_changes``, ``claim_rules``,
 ``rate_card``), curates what it needs and returns the report as a lazy
-DataFrame. Defaults are those of the original portfolio analysis: sale year
-2024, valuation date 2026-02-28, a 10,000 claim amount, 5% claim growth.
+DataFrame. Defaults: sale year 2024, valuation date 2026-02-28, a 10,000
+claim amount and 5% claim growth.
 
 Each report is one Spark plan from the scans to the result, so Catalyst
 prunes columns and pushes filters through the whole of it. A job that runs
@@ -66,7 +66,7 @@ def _ratio(spark, data_dir, by, basis, policies=None):
 
 
 def loss_ratio_by_tenure_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss ratio per tenure over joined claim rows, as originally computed."""
+    """Loss ratio per tenure over joined claim rows, premium counted per claim."""
     return _ratio(spark, data_dir, ["policy_tenure"], "claim_rows")
 
 
