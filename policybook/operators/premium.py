@@ -284,7 +284,8 @@ def premium_concentration(policies: DataFrame, top_n: tuple[int, ...] = (1, 10,
 
     Customers are ranked by premium; only the largest ``max(top_n)`` reach
     the final ranking, which Spark takes as a per-partition top-k before
-    merging. The book total rides along as one extra row, so no join is
+    merging. The book total, summed from the same per-customer aggregate
+    (so the book is read once), rides along as one extra row, so no join is
     needed to divide by it.
     """
     by_customer = policies.groupBy("customer_id").agg(money_sum("premium").alias("premium"))
@@ -299,7 +300,7 @@ def premium_concentration(policies: DataFrame, top_n: tuple[int, ...] = (1, 10,
         .agg(F.count(F.lit(1)).alias("customers"), money_sum("premium").alias("premium"))
         .withColumn("_total", F.lit(None).cast(MONEY_SUM))
     )
-    total = policies.agg(
+    total = by_customer.agg(
         F.lit(None).cast("int").alias("top_n"), F.lit(0).cast("bigint").alias("customers"),
         F.lit(None).cast(MONEY_SUM).alias("premium"), money_sum("premium").alias("_total"),
     )
