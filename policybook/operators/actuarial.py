@@ -77,16 +77,19 @@ def chain_ladder_reserve(policies: DataFrame, claims: DataFrame, as_of: str | dt
     """
     as_of_c = _date(as_of)
     known = claims.filter((F.col("claim_date") <= as_of_c) & (utc_date("reported_at") <= as_of_c))
-    joined = known.select(*KEY, "claim_date", "claim_amount").join(
-        policies.select(*KEY, "purchase_date"), KEY, "inner")
+    # A left join from the book keeps every cohort, with or without claims,
+    # so the cohort list and the triangle come from one pass over the book.
+    joined = policies.select(*KEY, "purchase_date").join(
+        known.select(*KEY, "claim_date", "claim_amount"), KEY, "left")
     cohort_m = month_index("purchase_date")
-    cells = joined.groupBy(
+    development = F.when(F.col("claim_date").isNotNull(),
+                         F.greatest(month_index("claim_date") - cohort_m, F.lit(0)))
+    grouped = joined.groupBy(
         F.year("purchase_date").alias("cohort_year"), F.month("purchase_date").alias("cohort_month"),
-        F.greatest(month_index("claim_date") - cohort_m, F.lit(0)).alias("development"),
+        development.alias("development"),
     ).agg(F.sum("claim_amount").alias("cost"))
-
-    cohorts = policies.select(F.year("purchase_date").alias("cohort_year"),
-                              F.month("purchase_date").alias("cohort_month")).distinct()
+    cells = grouped.filter(F.col("development").isNotNull())
+    cohorts = grouped.select("cohort_year", "cohort_month").distinct()
     age = (month_index(as_of_c) - (F.col("cohort_year") * 12 + F.col("cohort_month") - 1)).cast("int")
     grid = (
         cohorts.withColumn("age_months", age).filter(F.col("age_months") >= 0)

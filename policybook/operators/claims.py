@@ -149,16 +149,22 @@ def claim_development_triangle(policies: DataFrame, claims: DataFrame) -> DataFr
 
 
 def orphan_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Claims with a null key part, or a key that is not in the policy book."""
+    """Claims with a null key part, or a key that is not in the policy book.
+
+    One left join of the claims to the book's keys marks both kinds in a
+    single pass; a null key part never matches.
+    """
     cols = ["claim_ref", "customer_id", "vehicle_id", "claim_date", "claim_amount", "reported_at"]
     null_key = F.col("customer_id").isNull() | F.col("vehicle_id").isNull()
-    nulls = claims.filter(null_key).select(*cols, F.lit("null_key").alias("reason"))
-    unknown = (
-        claims.filter(~null_key)
-        .join(policies.select(*KEY), KEY, "left_anti")
-        .select(*cols, F.lit("unknown_key").alias("reason"))
+    known = policies.select(*KEY, F.lit(True).alias("_in_book"))
+    reason = (F.when(null_key, F.lit("null_key"))
+              .when(F.col("_in_book").isNull(), F.lit("unknown_key")))
+    return (
+        claims.select(*cols).join(known, KEY, "left")
+        .withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select(*cols, "reason")
     )
-    return nulls.unionByName(unknown)
 
 
 def claims_outside_cover(claims: DataFrame, policies: DataFrame) -> DataFrame:
