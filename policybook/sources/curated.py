@@ -27,6 +27,19 @@ CLAIM_COLUMNS = [
     "claim_type", "reported_at", "description", "claim_year", "claim_month",
 ]
 
+
+def policy_recency():
+    """Latest load first. Rows loaded at the same instant are copies, so the
+    later terms only make the choice the same on every evaluation."""
+    return [F.col("loaded_at").desc(), F.col("premium").desc(), F.col("policy_tenure").desc(),
+            F.col("end_date").desc(), F.col("start_date").desc()]
+
+
+def claim_recency():
+    """Latest report first, with the same kind of tie-breakers."""
+    return [F.col("reported_at").desc(), F.col("claim_amount").desc(), F.col("claim_date").desc()]
+
+
 # Rejection reasons of a raw policy row, checked in this order.
 POLICY_REASONS = [
     "bad_purchase_date", "bad_tenure", "bad_premium", "missing_dates", "end_not_after_start",
@@ -74,7 +87,7 @@ def curate_policies(raw: DataFrame) -> DataFrame:
     one loaded last wins; exact repeats collapse into one.
     """
     valid = valid_policies(raw)
-    latest = Window.partitionBy(*KEY).orderBy(F.col("loaded_at").desc())
+    latest = Window.partitionBy(*KEY).orderBy(*policy_recency())
     return (
         valid.withColumn("_rn", F.row_number().over(latest))
         .filter(F.col("_rn") == 1)
@@ -110,7 +123,7 @@ def curate_claims(raw: DataFrame) -> DataFrame:
     report read the long free-text ``description`` column.
     """
     valid = raw.filter(F.col("claim_amount").isNotNull())
-    latest = Window.partitionBy("claim_ref").orderBy(F.col("reported_at").desc())
+    latest = Window.partitionBy("claim_ref").orderBy(*claim_recency())
     with_ref = (
         valid.filter(F.col("claim_ref").isNotNull())
         .withColumn("_rn", F.row_number().over(latest))
