@@ -475,8 +475,8 @@ def segment_window_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both default scenario claim sets as one claim table."""
-    book = policy_book(spark, data_dir)
-    return scenarios.combine_claims(scenarios.calendar_rule_claims(book), scenarios.segment_window_claims(book))
+    both = scenarios.rule_claims(policy_book(spark, data_dir), [scenarios.CalendarRule(), scenarios.SegmentRule()])
+    return scenarios.combine_claims(both)
 
 
 def scenario_claims_from_rules(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
