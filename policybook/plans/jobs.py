@@ -65,6 +65,20 @@ def merge_policy_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(merged, f"{run}/policies_merged")
 
 
+def policy_history_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the version history of every policy and returns it.
+
+    The history is recomputed from the book and the whole feed, so a feed
+    with later changes appended yields the same earlier versions plus the
+    new ones. ``policybook.streaming.jobs.run_policy_change_stream`` keeps
+    the same history current as changes arrive.
+    """
+    run = new_run_dir(spark, "policy_history_versions", out_dir)
+    book = valid_policies(raw.read_policies(spark, data_dir))
+    history = changes.policy_history(book, raw.read_policy_changes(spark, data_dir))
+    return write_table(history, f"{run}/policy_history")
+
+
 def portfolio_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    as_of: str = AS_OF, amount: float | Decimal = 10_000, growth: float = 0.05) -> DataFrame:
     """The whole analysis as one job, returning its headline figures in one row.

@@ -96,6 +96,7 @@ JOB_CASES = [
     (jobs.ingest_policies, sql.INGEST_POLICIES_SQL),
     (jobs.ingest_claims, sql.INGEST_CLAIMS_SQL),
     (jobs.merge_policy_changes, sql.MERGE_POLICY_CHANGES_SQL),
+    (jobs.policy_history_versions, sql.POLICY_HISTORY_VERSIONS_SQL),
     (jobs.portfolio_kpis, sql.PORTFOLIO_KPIS_SQL),
 ]
 
