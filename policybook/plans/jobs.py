@@ -8,6 +8,7 @@ Running a job again on the same input writes the same tables again.
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from policybook.functions.columns import KEY, MONEY_SUM, money_sum, ratio
 from policybook.operators import changes, claims as claim_ops, premium, profitability
 from policybook.operators.profitability import claim_cost_by_key
-from policybook.plans.storage import new_run_dir, write_table
+from policybook.plans.storage import new_run_dir, write_bucketed_table, write_table
 from policybook.sources import raw
 from policybook.sources.curated import (
     curate_claims, curate_policies, rejected_claims, rejected_policies, superseded_claim_revisions,
@@ -80,13 +81,18 @@ def policy_history_versions(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   as_of: str = AS_OF, amount: float | Decimal = 10_000, growth: float = 0.05) -> DataFrame:
+                   as_of: str = AS_OF, amount: float | Decimal = 10_000, growth: float = 0.05,
+                   buckets: int | None = None) -> DataFrame:
     """The whole analysis as one job, returning its headline figures in one row.
 
     The curated book and claim table are written first and every report is
-    computed from those files, so de-duplication runs once. Report tables
-    written: monthly claim cost, loss ratio by tenure on both bases, profit
-    by tenure and the claim-growth scenario.
+    computed from those files, so de-duplication runs once. Both are
+    bucketed on the policy key with the same number of buckets (by default
+    ``spark.sql.shuffle.partitions``) and registered as catalog tables named
+    after the run, so every join of claims to policies, and every sum of
+    claims per policy, reads matching buckets without a shuffle. Report
+    tables written: monthly claim cost, loss ratio by tenure on both bases,
+    profit by tenure and the claim-growth scenario.
 
     The headline row is one pass over the book joined to its per-policy
     claim totals: the claim-rows premium is each premium times the policy's
@@ -95,8 +101,12 @@ def portfolio_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     by a union rather than a join.
     """
     run = new_run_dir(spark, "portfolio_kpis", out_dir)
-    book = write_table(curate_policies(raw.read_policies(spark, data_dir)), f"{run}/policies")
-    claims = write_table(curate_claims(raw.read_claims(spark, data_dir)), f"{run}/claims")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prefix = "policybook_" + re.sub(r"[^0-9a-zA-Z]", "_", run.rsplit("/", 1)[-1])
+    book = write_bucketed_table(curate_policies(raw.read_policies(spark, data_dir)), f"{run}/policies",
+                                f"{prefix}_policies", KEY, buckets)
+    claims = write_bucketed_table(curate_claims(raw.read_claims(spark, data_dir)), f"{run}/claims",
+                                  f"{prefix}_claims", KEY, buckets)
 
     reports = {
         "monthly_claim_cost": claim_ops.monthly_claim_cost(claims),

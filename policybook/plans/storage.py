@@ -42,3 +42,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_bucketed_table(df: DataFrame, path: str, name: str, keys: list[str], buckets: int) -> DataFrame:
+    """Writes ``df`` to a new ``path`` bucketed and sorted on ``keys`` and
+    returns it as catalog table ``name``.
+
+    Two tables bucketed the same way on the same keys join, and aggregate on
+    those keys, without a shuffle: Spark reads matching buckets side by side.
+    Bucketing is recorded in the catalog, so the table is registered under
+    ``name`` with its files at ``path``.
+    """
+    (df.write.mode("errorifexists").option("path", path)
+     .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name))
+    return df.sparkSession.table(name)
