@@ -27,33 +27,46 @@ from policybook.sources.curated import (
 AS_OF = "2026-02-28"
 
 
-def ingest_policies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _bucketed(spark: SparkSession, df: DataFrame, run: str, table: str, buckets: int | None) -> DataFrame:
+    """Writes a curated table of the run bucketed on the policy key, registered
+    in the catalog under a name unique to the run."""
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "policybook_" + re.sub(r"[^0-9a-zA-Z]", "_", run.rsplit("/", 2)[-2] + "_" + run.rsplit("/", 1)[-1])
+    return write_bucketed_table(df, f"{run}/{table}", f"{name}_{table}", KEY, count)
+
+
+def ingest_policies(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    buckets: int | None = None) -> DataFrame:
     """Validates the raw policy extract and writes the curated book.
 
     Writes ``policy_quarantine`` (rejected rows with their reason) and
-    ``policies`` (one row per key) and returns the curated book.
+    ``policies`` (one row per key, bucketed on the key) and returns the
+    curated book.
     """
     run = new_run_dir(spark, "ingest_policies", out_dir)
     source = raw.read_policies(spark, data_dir)
     write_table(rejected_policies(source), f"{run}/policy_quarantine")
-    return write_table(curate_policies(source), f"{run}/policies")
+    return _bucketed(spark, curate_policies(source), run, "policies", buckets)
 
 
-def ingest_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  buckets: int | None = None) -> DataFrame:
     """Validates the raw claim feed and writes the curated claim table.
 
     Writes ``claim_quarantine`` (rows without an amount), ``claim_revisions``
     (superseded versions of each claim reference) and ``claims`` (the latest
-    revision of each claim) and returns the curated claims.
+    revision of each claim, bucketed on the policy key like the curated book)
+    and returns the curated claims.
     """
     run = new_run_dir(spark, "ingest_claims", out_dir)
     source = raw.read_claims(spark, data_dir)
     write_table(rejected_claims(source), f"{run}/claim_quarantine")
     write_table(superseded_claim_revisions(source), f"{run}/claim_revisions")
-    return write_table(curate_claims(source), f"{run}/claims")
+    return _bucketed(spark, curate_claims(source), run, "claims", buckets)
 
 
-def merge_policy_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_policy_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         buckets: int | None = None) -> DataFrame:
     """Applies the whole change feed to the curated book and writes the result.
 
     The merge is a function of the book and the set of distinct changes,
@@ -63,7 +76,7 @@ def merge_policy_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     run = new_run_dir(spark, "merge_policy_changes", out_dir)
     book = valid_policies(raw.read_policies(spark, data_dir))
     merged = changes.merge_policy_changes(book, raw.read_policy_changes(spark, data_dir))
-    return write_table(merged, f"{run}/policies_merged")
+    return _bucketed(spark, merged, run, "policies_merged", buckets)
 
 
 def policy_history_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,12 +114,8 @@ def portfolio_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     by a union rather than a join.
     """
     run = new_run_dir(spark, "portfolio_kpis", out_dir)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prefix = "policybook_" + re.sub(r"[^0-9a-zA-Z]", "_", run.rsplit("/", 1)[-1])
-    book = write_bucketed_table(curate_policies(raw.read_policies(spark, data_dir)), f"{run}/policies",
-                                f"{prefix}_policies", KEY, buckets)
-    claims = write_bucketed_table(curate_claims(raw.read_claims(spark, data_dir)), f"{run}/claims",
-                                  f"{prefix}_claims", KEY, buckets)
+    book = _bucketed(spark, curate_policies(raw.read_policies(spark, data_dir)), run, "policies", buckets)
+    claims = _bucketed(spark, curate_claims(raw.read_claims(spark, data_dir)), run, "claims", buckets)
 
     reports = {
         "monthly_claim_cost": claim_ops.monthly_claim_cost(claims),
