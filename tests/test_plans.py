@@ -50,3 +50,15 @@ def test_claims_are_summed_before_the_join(spark, sf001):
     plan = plan_text(reports.loss_ratio_by_tenure_book(spark, sf001))
     assert "partial_sum(claim_amount" in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_sale_year_filter_reaches_the_scan_of_a_curated_table(spark, sf0001, scratch_dir):
+    from policybook.operators import premium
+
+    path = f"{scratch_dir}/policies"
+    reports.policy_book(spark, sf0001).write.parquet(path)
+    plan = plan_text(premium.total_premium(spark.read.parquet(path), 2024))
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    pushed = scan.split("PushedFilters: [", 1)[1]
+    assert pushed.startswith("IsNotNull(purchase_date), GreaterThanOrEqual(purchase_date,2024-01-01), LessThan(")
+    assert "ReadSchema: struct<purchase_date:date,premium:decimal(18,2)>" in scan
