@@ -47,6 +47,18 @@ def test_sample_ignores_partitioning(book):
     assert one == many
 
 
+def test_metrics_ignore_partitioning(book, claims):
+    from policybook.operators import profitability
+
+    def rows(p, c):
+        return sorted(tuple(r) for r in profitability.loss_ratio(p, c, ["policy_tenure"], "book").collect())
+
+    assert rows(book, claims) == rows(book.repartition(13), claims.coalesce(1))
+    earned = [premium.earned_premium_by_month(b).collect() for b in (book, book.repartition(3, "vehicle_class"))]
+    assert [r.month for r in earned[0]] == [r.month for r in earned[1]]
+    assert [r.earned_premium for r in earned[0]] == pytest.approx([r.earned_premium for r in earned[1]], rel=1e-12)
+
+
 def test_window_days_are_uniform(book):
     n = book.count()
     dated = preparation.assign_window_date(book.select(*KEY), "2026-01-01", "2026-02-28", 42)
