@@ -34,13 +34,12 @@ def _date(d: str | dt.date):
 
 def earned_exposure_by_month(policies: DataFrame, days_per_year: int = DAYS_PER_YEAR) -> DataFrame:
     """Policy-years of cover earned per calendar month."""
-    years = F.col("policy_tenure").cast("double")
-    daily = daily_earning(policies, None, days_per_year, amount=years)
+    daily = daily_earning(policies, None, days_per_year, amount=F.col("policy_tenure"))
     return (
         daily.groupBy(F.trunc("day", "month").alias("month"))
-        .agg(F.sum("earned").alias("exposure_years"), F.max("earning_policies").alias("_n"))
+        .agg(F.sum("earned").alias("_years"), F.max("earning_policies").alias("_n"))
         .filter(F.col("_n") > 0)
-        .select("month", "exposure_years")
+        .select("month", F.col("_years").cast("double").alias("exposure_years"))
         .orderBy("month")
     )
 
@@ -51,11 +50,10 @@ def claim_frequency_severity(policies: DataFrame, claims: DataFrame, as_of: str
     their cost, and frequency, severity and pure premium."""
     occurred = claims.filter(F.col("claim_date") < _date(as_of))
     per_key = occurred.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_claims"), F.sum("claim_amount").alias("_cost"))
-    exposure = coverage_days(as_of, days_per_year) / F.lit(float(days_per_year))
     joined = policies.select(*KEY, by, "start_date", "policy_tenure").join(per_key, KEY, "left")
     grouped = joined.groupBy(by).agg(
         F.count(F.lit(1)).alias("policies"),
-        F.sum(exposure).alias("exposure_years"),
+        (F.sum(coverage_days(as_of, days_per_year)) / F.lit(float(days_per_year))).alias("exposure_years"),
         F.coalesce(F.sum("_claims"), F.lit(0)).cast("bigint").alias("claims"),
         F.coalesce(money_sum("_cost"), F.lit(0).cast(MONEY_SUM)).alias("claim_cost"),
     )
@@ -102,12 +100,13 @@ def chain_ladder_reserve(policies: DataFrame, claims: DataFrame, as_of: str | dt
         grid.join(cells, ["cohort_year", "cohort_month", "development"], "left")
         .withColumn("reported_cost", F.coalesce(F.sum("cost").over(running), F.lit(0)).cast(MONEY_SUM))
         .withColumn("cumulative", F.col("reported_cost").cast("double"))
-        .withColumn("next_cumulative", F.lead("cumulative").over(by_cohort))
+        .withColumn("next_reported", F.lead("reported_cost").over(by_cohort))
+        .withColumn("next_cumulative", F.col("next_reported").cast("double"))
     )
     factors = (
         cumulative.filter(F.col("next_cumulative").isNotNull())
         .groupBy("development")
-        .agg(F.sum("cumulative").alias("_base"), F.sum("next_cumulative").alias("_next"))
+        .agg(F.sum("reported_cost").alias("_base"), F.sum("next_reported").alias("_next"))
         .select("development", F.coalesce(ratio("_next", "_base"), F.lit(1.0)).alias("factor"))
     )
     ahead = Window.orderBy("development").rowsBetween(Window.currentRow, Window.unboundedFollowing)

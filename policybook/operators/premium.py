@@ -25,6 +25,10 @@ from policybook.functions.columns import MONEY_SUM, money_sum, ratio
 DAYS_PER_YEAR = 365
 DAYS_PER_MONTH = 30
 
+# Earning rates are carried as exact decimals, so totals do not depend on the
+# order in which rows are added up.
+RATE = "decimal(38,12)"
+
 
 def _date(d: str | dt.date):
     return F.to_date(F.lit(str(d)))
@@ -91,16 +95,18 @@ def earned_by_group(policies: DataFrame, as_of: str | dt.date, by: list[str],
     """Premium earned to ``as_of`` over each policy's days of cover, per group.
 
     Premium × elapsed days is summed exactly in decimal per group and
-    tenure, and divided by the tenure days only on those few sums.
+    tenure, and divided by the tenure days only on those few sums; the
+    shares are added as decimals too, so the figure does not depend on how
+    the book is partitioned.
     """
     weighted = (F.col("premium") * coverage_days(as_of, days_per_year)).cast(MONEY_SUM)
     per_tenure = policies.groupBy(*by, "policy_tenure").agg(
         F.sum(weighted).alias("_weighted"), money_sum("premium").alias("_premium"))
-    share = F.col("_weighted").cast("double") / (F.col("policy_tenure") * F.lit(days_per_year))
+    share = (F.col("_weighted") / (F.col("policy_tenure") * F.lit(days_per_year))).cast(RATE)
     grouped = per_tenure.groupBy(*by) if by else per_tenure
     return grouped.agg(
         money_sum("_premium").alias("total_premium"),
-        F.sum(share).alias("earned_premium"),
+        F.sum(share).cast("double").alias("earned_premium"),
     )
 
 
@@ -157,30 +163,33 @@ def unearned_premium(policies: DataFrame, as_of: str | dt.date, by: list[str]) -
 
 def daily_earning(policies: DataFrame, from_day: str | dt.date | None = None,
                   days_per_year: int = DAYS_PER_YEAR, amount: Column | None = None) -> DataFrame:
-    """Per day of the book's span: the amount earned that day and the number
-    of policies earning, from a sweep over rate changes.
+    """Per day of the book's span: the amount earned that day (a decimal) and
+    the number of policies earning, from a sweep over rate changes.
 
     Each policy earns ``amount`` (its premium by default) evenly over its
-    tenure days; with ``from_day`` only days on or after it count.
+    tenure days; with ``from_day`` only days on or after it count. Amounts
+    are summed exactly per day and tenure length, and divided by the tenure
+    days only on those grouped sums, so the result is the same however the
+    book is partitioned.
     """
     td = tenure_days(days_per_year)
-    total = F.col("premium") if amount is None else amount
+    total = (F.col("premium") if amount is None else amount).cast("decimal(18,2)")
     first = F.col("start_date") if from_day is None else F.greatest(F.col("start_date"), _date(from_day))
     last_excl = F.date_add(F.col("start_date"), td)
-    rated = (
-        policies.select(
-            first.alias("first_day"), last_excl.alias("end_day"),
-            (total.cast("double") / td).alias("rate"),
-        )
+    spans = (
+        policies.select(first.alias("first_day"), last_excl.alias("end_day"), td.alias("td"),
+                        total.alias("amount"))
         .filter(F.col("first_day") < F.col("end_day"))
     )
     changes = (
-        rated.select(F.explode(F.array(
-            F.struct(F.col("first_day").alias("day"), F.col("rate").alias("d_rate"), F.lit(1).alias("d_n")),
-            F.struct(F.col("end_day").alias("day"), (-F.col("rate")).alias("d_rate"), F.lit(-1).alias("d_n")),
+        spans.select("td", F.explode(F.array(
+            F.struct(F.col("first_day").alias("day"), F.col("amount").alias("d_amount"), F.lit(1).alias("d_n")),
+            F.struct(F.col("end_day").alias("day"), (-F.col("amount")).alias("d_amount"), F.lit(-1).alias("d_n")),
         )).alias("c"))
-        .groupBy(F.col("c.day").alias("day"))
-        .agg(F.sum("c.d_rate").alias("d_rate"), F.sum("c.d_n").alias("d_n"))
+        .groupBy(F.col("c.day").alias("day"), "td")
+        .agg(F.sum("c.d_amount").alias("d_amount"), F.sum("c.d_n").alias("d_n"))
+        .groupBy("day")
+        .agg(F.sum((F.col("d_amount") / F.col("td")).cast(RATE)).alias("d_rate"), F.sum("d_n").alias("d_n"))
     )
     span = changes.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", F.date_sub("hi", 1))).alias("day"))
@@ -189,7 +198,7 @@ def daily_earning(policies: DataFrame, from_day: str | dt.date | None = None,
         days.join(changes, "day", "left")
         .select(
             "day",
-            F.sum(F.coalesce("d_rate", F.lit(0.0))).over(running).alias("earned"),
+            F.sum(F.coalesce("d_rate", F.lit(0).cast(RATE))).over(running).cast(RATE).alias("earned"),
             F.sum(F.coalesce("d_n", F.lit(0))).over(running).alias("earning_policies"),
         )
     )
@@ -204,9 +213,9 @@ def earned_premium_by_month(policies: DataFrame, days_per_year: int = DAYS_PER_Y
     daily = daily_earning(policies, from_day, days_per_year)
     return (
         daily.groupBy(F.trunc("day", "month").alias("month"))
-        .agg(F.sum("earned").alias("earned_premium"), F.max("earning_policies").alias("_n"))
+        .agg(F.sum("earned").alias("_earned"), F.max("earning_policies").alias("_n"))
         .filter(F.col("_n") > 0)
-        .select("month", "earned_premium")
+        .select("month", F.col("_earned").cast("double").alias("earned_premium"))
         .orderBy("month")
     )
 
