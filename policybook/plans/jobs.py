@@ -146,7 +146,8 @@ def portfolio_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         money_sum("matched").alias("matched_claim_cost"),
         money_sum("row_prem").alias("_row_premium"),
         F.sum("unclaimed").alias("unclaimed_policies"),
-        F.sum(F.col("weighted").cast("double") / (F.col("policy_tenure") * F.lit(365))).alias("earned_premium_coverage"),
+        F.sum((F.col("weighted") / (F.col("policy_tenure") * F.lit(365))).cast(premium.RATE))
+        .cast("double").alias("earned_premium_coverage"),
         F.lit(None).cast(MONEY_SUM).alias("total_claim_cost"),
     )
     claim_total = claims.agg(money_sum("claim_amount").alias("total_claim_cost"))
