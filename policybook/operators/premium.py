@@ -302,11 +302,19 @@ def premium_concentration(policies: DataFrame, top_n: tuple[int, ...] = (1, 10,
     thresholds = F.array(*[F.lit(n) for n in top_n])
     ranked = largest.withColumn(
         "_rank", F.row_number().over(Window.orderBy(F.col("premium").desc(), F.col("customer_id"))))
-    tops = (
+    members = (
         ranked.select(F.explode(thresholds).alias("top_n"), "_rank", "premium")
         .filter(F.col("_rank") <= F.col("top_n"))
+        .select("top_n", F.lit(1).alias("_member"), "premium")
+    )
+    # One empty entry per threshold keeps every threshold in the report, with
+    # zero customers when the book has none.
+    every = policies.sparkSession.createDataFrame([(n,) for n in top_n], "top_n int").select(
+        "top_n", F.lit(0).alias("_member"), F.lit(None).cast(MONEY_SUM).alias("premium"))
+    tops = (
+        members.unionByName(every)
         .groupBy("top_n")
-        .agg(F.count(F.lit(1)).alias("customers"), money_sum("premium").alias("premium"))
+        .agg(F.sum("_member").cast("bigint").alias("customers"), money_sum("premium").alias("premium"))
         .withColumn("_total", F.lit(None).cast(MONEY_SUM))
     )
     total = by_customer.agg(

@@ -133,3 +133,6 @@ def test_empty_book_gives_null_sums_and_zero_liability(spark):
     assert profitability.loss_ratio(empty_book, empty_claims, ["policy_tenure"], "book").count() == 0
     liability = exposure.potential_liability(empty_book, empty_claims).first()
     assert (liability.unclaimed_policies, liability.potential_liability) == (0, Decimal(0))
+    empty_customers = spark.createDataFrame([], "customer_id long, premium decimal(18,2)")
+    concentration = [(r.top_n, r.customers, r.premium) for r in premium.premium_concentration(empty_customers).collect()]
+    assert concentration == [(1, 0, None), (10, 0, None), (100, 0, None), (1000, 0, None)]
