@@ -5,6 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from policybook.functions.columns import KEY
@@ -78,3 +80,18 @@ def test_new_business_keys_come_from_inserts(spark, odd):
     inserts = read_policy_changes(spark, odd).filter(F.lower(F.trim("op")) == "insert").select(*KEY).distinct()
     assert new_keys.count() > 0
     assert new_keys.select(*KEY).exceptAll(inserts).count() == 0
+
+
+@given(n=st.integers(min_value=1, max_value=5_000),
+       cuts=st.lists(st.integers(min_value=1, max_value=99), min_size=1, max_size=4, unique=True))
+@settings(max_examples=15, deadline=None)
+def test_band_sizes_for_any_shares(spark, n, cuts):
+    edges = [Decimal(0), *[Decimal(c) / 100 for c in sorted(cuts)], Decimal(1)]
+    shares = [b - a for a, b in zip(edges, edges[1:])]
+    values = list(range(1, len(shares) + 1))
+    rows = spark.range(1, n + 1).select(F.col("id").alias("ordinal"), F.lit(n).cast("bigint").alias("n_rows"))
+    banded = preparation.assign_bands(rows, shares=shares, values=values)
+    counts = {r.policy_tenure: r["count"] for r in banded.groupBy("policy_tenure").count().collect()}
+    bounds = [int(n * e) for e in edges[:-1]] + [n]
+    expected = {v: bounds[v] - bounds[v - 1] for v in values if bounds[v] > bounds[v - 1]}
+    assert counts == expected
