@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from policybook.llm import languages, mixing, page_text, token_counts, token_files
+from policybook.llm import languages, mixing, near_duplicates, page_text, token_counts, token_files
 from policybook.llm.batches import tokenizer_path
 from policybook.plans.storage import new_run_dir
 
@@ -64,3 +64,9 @@ def held_out() -> Column:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page."""
     return page_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of each document, named by its smallest document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return near_duplicates.near_duplicate_groups(docs).select("doc_id", "group_id", "kept")
