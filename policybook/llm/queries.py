@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from policybook.llm import languages, mixing, near_duplicates, page_text, token_counts, token_files
+from policybook.llm import decontamination, languages, mixing, near_duplicates, page_text, token_counts, token_files
 from policybook.llm.batches import tokenizer_path
 from policybook.plans.storage import new_run_dir
 
@@ -70,3 +70,10 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of each document, named by its smallest document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return near_duplicates.near_duplicate_groups(docs).select("doc_id", "group_id", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items copied in documents: one row per document and item, none for clean documents."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    matched = decontamination.match_benchmark(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), ["doc_id"])
+    return matched.select("doc_id", F.inline("matches"))
