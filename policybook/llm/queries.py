@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from policybook.llm import decontamination, languages, mixing, near_duplicates, page_text, token_counts, token_files
+from policybook.llm import decontamination, languages, mixing, near_duplicates, page_text, token_counts, token_files, vector_links
 from policybook.llm.batches import tokenizer_path
 from policybook.plans.storage import new_run_dir
 
@@ -77,3 +77,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     matched = decontamination.match_benchmark(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), ["doc_id"])
     return matched.select("doc_id", F.inline("matches"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of each embedding, whatever its label."""
+    return vector_links.link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
