@@ -134,17 +134,18 @@ def fit_languages(labelled: DataFrame) -> LanguageFilters:
     return build_filters({lang: typical.loc[typical["lang"] == lang, "gram"].to_numpy(np.int64) for lang in order})
 
 
-def identify_languages(docs: DataFrame, filters: LanguageFilters, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Language of every whole ``text``: the ``keep`` columns, ``lang_pred`` and ``score``.
+def identify_languages(docs: DataFrame, filters: LanguageFilters, keep: tuple[str, ...] = ("doc_id",),
+                       into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Language of every whole ``text``: the ``keep`` columns, and language and score as ``into`` names them.
 
-    ``score`` is the corrected share of the text's n-grams that the language's
+    The score is the corrected share of the text's n-grams that the language's
     filter contains. A text that is null or has no letter, and any text when no
     language was learned, gets ``und`` and 0. Ties go to the language with more
     labelled documents.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     source = docs.select(*keep, F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("_text"))
-    schema = docs.select(*keep).withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
+    schema = docs.select(*keep).withColumns({into[0]: F.lit("").cast("string"), into[1]: F.lit(0.0)}).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -158,6 +159,6 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, keep: tuple[st
                     shares = score_texts(known, texts.drop_null().to_pylist())
                     best[lettered], score[lettered] = shares.argmax(axis=1), shares.max(axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(names[best], pa.string()), pa.array(score)], names=[*keep, "lang_pred", "score"])
+                    [*part.columns[:-1], pa.array(names[best], pa.string()), pa.array(score)], names=[*keep, *into])
 
     return source.mapInArrow(predict, schema)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from policybook.llm import decontamination, languages, mixing, near_duplicates, page_text, token_counts, token_files, vector_links
+from policybook.llm import decontamination, languages, mixing, near_duplicates, page_text, repeated_bytes, token_counts, token_files, vector_links
 from policybook.llm.batches import tokenizer_path
 from policybook.plans.storage import new_run_dir
 
@@ -82,3 +82,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of each embedding, whatever its label."""
     return vector_links.link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from each document because an earlier one has them, and a digest of the rest."""
+    cleaned = repeated_bytes.remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return cleaned.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.expr("octet_length(spans) div 16").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
