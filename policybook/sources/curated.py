@@ -108,30 +108,28 @@ def add_claim_period(claims: DataFrame) -> DataFrame:
     })
 
 
+#: Columns that tell claims without a reference apart. The free-text description is
+#: left out, so that reports need not read it.
+UNREFERENCED_CLAIM = ["customer_id", "vehicle_id", "claim_date", "claim_amount", "claim_type", "reported_at"]
+
+
+def latest_claims(rows: DataFrame) -> DataFrame:
+    """Latest version per claim reference; rows without one once each."""
+    own = F.when(F.col("claim_ref").isNull(), F.struct(*UNREFERENCED_CLAIM))
+    newest = Window.partitionBy("claim_ref", own).orderBy(*claim_recency())
+    return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def curate_claims(raw: DataFrame) -> DataFrame:
     """The curated claim table: valid rows, latest revision per reference.
 
     Rows with a reference keep only the last reported version among valid
     rows. Rows without a reference cannot be revised, so all of them stay,
-    except that exact repeats count once. Orphans, null keys and claims
-    outside cover stay too: they count in totals by claim date and drop out
-    of joins to the policy book.
-
-    The feed guarantees that rows agreeing on reference and report time are
-    copies, so repeats among rows without a reference are found on
-    ``reported_at`` alone. Comparing whole rows would make every claim
-    report read the long free-text ``description`` column.
+    except that repeats (equal in all but the description) count once.
+    Orphans, null keys and claims outside cover stay too: they count in totals
+    by claim date and drop out of joins to the policy book.
     """
-    valid = raw.filter(F.col("claim_amount").isNotNull())
-    latest = Window.partitionBy("claim_ref").orderBy(*claim_recency())
-    with_ref = (
-        valid.filter(F.col("claim_ref").isNotNull())
-        .withColumn("_rn", F.row_number().over(latest))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
-    )
-    without_ref = valid.filter(F.col("claim_ref").isNull()).dropDuplicates(["reported_at"])
-    return add_claim_period(with_ref.unionByName(without_ref)).select(*CLAIM_COLUMNS)
+    return add_claim_period(latest_claims(raw.filter(F.col("claim_amount").isNotNull()))).select(*CLAIM_COLUMNS)
 
 
 def superseded_claim_revisions(raw: DataFrame) -> DataFrame:

@@ -1,29 +1,23 @@
-"""Upserting a micro-batch into a table hash-bucketed on its natural key.
+"""Tables that streams keep current, published all at once.
 
-A table kept current by a stream is stored as Parquet partitioned by
-``bucket = pmod(xxhash64(key), n_buckets)``. For each micro-batch:
-
-1. the batch's rows get their bucket, and the set of buckets it touches is
-   read (at most ``n_buckets`` small integers);
-2. only those buckets of the table are read (partition pruning) and merged
-   with the batch by the caller's rule, for example "latest version per key";
-3. the merged rows are checkpointed to the shared checkpoint folder, which
-   cuts their lineage from the files about to be replaced;
-4. they are written with dynamic partition overwrite, which replaces just
-   the touched buckets, atomically per job commit.
+A stream's tables are split into hash buckets of their keys. For each
+micro-batch only the buckets it touches are read, merged by the caller's rule
+and written to a new folder. Then one small manifest, which names the folder of
+every bucket of every table, is put in place by a rename. Readers follow the
+newest manifest only, so a stop at any point leaves the tables as they were
+before the batch or as they are after it, all of them together.
 
 The merge rule must be idempotent (merging rows already in the table changes
-nothing), so a batch replayed after a failure, or after a restart that lost
-the commit of its progress, leaves the same table. Untouched buckets are
-never rewritten, so the cost of a batch grows with the buckets it touches
-rather than with the table.
+nothing), so a batch replayed after a stop leaves the same tables. Folders that
+a newer manifest no longer names stay until an operator removes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,46 +34,54 @@ def with_bucket_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path`` read with ``schema``, or no rows before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def replace_buckets(df: DataFrame, path: str) -> None:
-    """Writes ``df`` over the buckets it holds, leaving the others in place."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
 def touched_buckets(batch: DataFrame) -> list[int]:
-    """The distinct buckets of a batch: at most ``n_buckets`` integers."""
+    """The distinct buckets of a batch: at most as many integers as there are buckets."""
     return [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
 
 
-def upsert(batch: DataFrame, path: str, schema: T.StructType,
-           merge: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame | None, list[int]]:
-    """Merges ``batch`` (already carrying ``bucket``) into the table at ``path``.
-
-    ``merge`` receives the touched buckets' old rows together with the batch
-    rows and returns their new content. Returns the new content of the
-    touched buckets, checkpointed, and the list of touched buckets.
-    """
-    spark = batch.sparkSession
-    buckets = touched_buckets(batch)
-    if not buckets:
-        return None, []
-    full_schema = with_bucket_schema(schema)
-    old = read_or_empty(spark, path, full_schema).filter(F.col(BUCKET).isin(buckets))
-    merged = merge(old.unionByName(batch.select(*full_schema.names))).checkpoint()
-    replace_buckets(merged, path)
-    return merged, buckets
-
-
-def totals_by_bucket(merged: DataFrame, path: str, keys: Sequence[str | Column],
-                     aggs: Sequence[Column]) -> None:
-    """Recomputes per-bucket totals for the touched buckets and replaces them."""
-    totals = merged.groupBy(BUCKET, *keys).agg(*aggs)
-    replace_buckets(totals, path)
+class StateTables:
+    """The bucketed tables under ``root``, read and published by manifest."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _names(self, folder: str) -> list[str]:
+        """Names in ``folder``; none if it does not exist. Any other failure is raised."""
+        path = self._path(folder)
+        return sorted(f.getPath().getName() for f in self._files.listStatus(path)) if self._files.exists(path) else []
+
+    def manifest(self) -> tuple[int, dict[str, dict[str, str]]]:
+        """Number of the newest manifest (0: none) and each table's folder per bucket."""
+        names = [n for n in self._names(f"{self.root}/manifests") if n.endswith(".json")]
+        if not names:
+            return 0, {}
+        text = self.spark.read.text(f"{self.root}/manifests/{names[-1]}", wholetext=True).first()[0]
+        return int(names[-1].split(".")[0]), json.loads(text)
+
+    def read(self, table: str, schema: T.StructType, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The published rows of ``table`` in ``buckets`` (default: all), with their bucket."""
+        folders = self.manifest()[1].get(table, {})
+        wanted = folders if buckets is None else {str(b) for b in buckets} & folders.keys()
+        if not wanted:
+            return self.spark.createDataFrame([], with_bucket_schema(schema))
+        return self.spark.read.schema(with_bucket_schema(schema)).parquet(*[folders[b] for b in sorted(wanted)])
+
+    def publish(self, tables: dict[str, DataFrame], buckets: Iterable[int] | None = None) -> None:
+        """Replaces ``buckets`` (default: all) of every given table by the given rows."""
+        number, known = self.manifest()
+        for name, rows in tables.items():
+            folder = f"{self.root}/{name}/{number + 1:012d}-{uuid.uuid4().hex[:8]}"
+            rows.withColumn("part", F.col(BUCKET)).write.partitionBy("part").parquet(folder)
+            written = {n.split("=")[1]: f"{folder}/{n}" for n in self._names(folder) if n.startswith("part=")}
+            replaced = None if buckets is None else {str(b) for b in buckets}
+            kept = {b: f for b, f in known.get(name, {}).items() if replaced is not None and b not in replaced}
+            known[name] = kept | written
+        final = self._path(f"{self.root}/manifests/{number + 1:012d}.json")
+        draft = self._path(f"{self.root}/manifests/{number + 1:012d}.{uuid.uuid4().hex[:8]}.draft")
+        out = self._files.create(draft)
+        out.write(bytearray(json.dumps(known).encode()))
+        out.close()
+        if not self._files.rename(draft, final):
+            raise RuntimeError(f"{final} could not be put in place: is another run writing to {self.root}?")

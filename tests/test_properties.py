@@ -141,9 +141,9 @@ def test_distinct_claimants_within_five_percent(claims):
         assert abs(row.claimants - truth) <= 0.05 * truth
 
 
-def test_customer_size_split_matches_a_plain_join(book):
+def test_customer_size_matches_a_plain_join(book):
     cols = [*KEY, "_customer_policies"]
-    split = scoring.with_customer_size(book, hot_threshold=100).select(*cols)
+    split = scoring.with_customer_size(book).select(*cols)
     counts = book.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_customer_policies"))
     plain = book.join(counts, "customer_id").select(*cols)
     assert split.count() == book.count()

@@ -10,12 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from policybook.operators.changes import merge_policy_changes
 from policybook.sources.curated import curate_claims
 from policybook.sources.raw import CLAIMS_SCHEMA, POLICY_CHANGES_SCHEMA
 from policybook.streaming import jobs
+from policybook.streaming.upsert import StateTables
 
 UTC = dt.timezone.utc
 
@@ -97,3 +99,34 @@ def test_change_stream_applies_changes_in_time_order(spark, scratch_dir):
     assert _same(jobs.streamed_merged_book(spark, state), batch)
     versions = {(r.customer_id, r.version) for r in jobs.streamed_policy_history(spark, state).collect()}
     assert versions == {(1, 1), (1, 2), (9, 1), (9, 2)}
+
+
+@pytest.mark.parametrize("write", range(1, 7))
+def test_change_stream_stopped_after_any_write_loses_nothing(spark, scratch_dir, monkeypatch, write):
+    """Writes 1 to 3 set up the book, later ones belong to the first batch and its manifest."""
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    _land(spark, CHANGE_FILES, POLICY_CHANGES_SCHEMA, landing)
+    book = spark.createDataFrame(BOOK, (
+        "customer_id long, vehicle_id long, policy_tenure int, purchase_date date, start_date date, "
+        "end_date date, premium decimal(18,2), vehicle_class string, sales_channel string, loaded_at timestamp"))
+    options, seen, names = jobs.StreamOptions(n_buckets=4), [], StateTables._names
+
+    def stop(self, folder):
+        if not folder.endswith("/manifests"):  # listed after each table's write
+            seen.append(folder)
+            if len(seen) == write:
+                raise RuntimeError("stopped")
+        return names(self, folder)
+
+    monkeypatch.setattr(StateTables, "_names", stop)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.run_policy_change_stream(spark, landing, state, book, options=options)
+    jobs.run_policy_change_stream(spark, landing, state, book, options=options)
+    batch = merge_policy_changes(book, spark.read.schema(POLICY_CHANGES_SCHEMA).parquet(landing))
+    assert _same(jobs.streamed_merged_book(spark, state), batch)
+
+
+def test_claims_reported_at_the_same_instant_both_stay(spark):
+    """Two made-up claims without a reference differ in their vehicle only; one is sent twice."""
+    rows = [(None, 1, vehicle, dt.date(2025, 1, 1), Decimal("10.00"), 1, _ts(2), None) for vehicle in (1, 2, 2)]
+    assert curate_claims(spark.createDataFrame(rows, CLAIMS_SCHEMA)).count() == 2
