@@ -119,8 +119,9 @@ def fit_languages(labelled: DataFrame) -> LanguageFilters:
                 for lang in sorted(set(langs)):
                     grams, n = np.unique(text_grams([texts[i] for i in np.flatnonzero(langs == lang)])[0], return_counts=True)
                     keep = grams != 0
-                    yield pa.RecordBatch.from_pydict(
-                        {"lang": [lang] * int(keep.sum()), "gram": grams[keep].astype(np.int64), "n": n[keep]})
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * int(keep.sum()), pa.string()), pa.array(grams[keep].astype(np.int64)), pa.array(n[keep])],
+                        names=["lang", "gram", "n"])
 
     # At most TRAIN_DOCS keys a language.
     sample = keyed.where("text is not null").join(F.broadcast(chosen), ["doc_id", "lang"]).select("text", "lang")
