@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -38,7 +39,7 @@ INDEX_END = b"token-shard-1"
 SAMPLE_DOCS = 1_000
 DICTIONARY_BYTES = 65_536
 #: Words a worker keeps encoded, and the longest word kept.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 CACHED_CHARS = 64
 
 #: A space that other white space or the end follows: the tokenizer may merge across it.
@@ -52,9 +53,10 @@ class WordEncoder:
     """Byte-level BPE ids of whole texts, with a cache of words already encoded.
 
     The tokenizer splits a text before each single space, so words encode one
-    by one, each with the space before it. Words the cache lacks are encoded
-    together as one text; an id whose token starts with a space starts the next
-    word. Texts where a space meets other white space go to the tokenizer whole.
+    by one, each with the space before it. A slice of texts is reduced to its
+    distinct words first. Those the cache lacks are encoded together as one
+    text; an id whose token starts with a space starts the next word. Texts
+    where a space meets other white space go to the tokenizer whole.
     """
 
     def __init__(self, path: str):
@@ -74,33 +76,44 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as packed little-endian integers."""
-        out: list[bytes | None] = [None] * len(texts)
-        split = {}
-        odd = []
-        for i, text in enumerate(texts):
-            if _SPACE_RUN.search(text):
-                odd.append(i)
-            else:
-                split[i] = text.split(" ")
-        for i, ids in zip(odd, self.whole([texts[i] for i in odd])):
-            out[i] = ids
-        first = dict(zip(split, self.whole([words[0] for words in split.values()])))
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
+        odd = [i for i, text in enumerate(texts) if _SPACE_RUN.search(text)]
+        out = dict(zip(odd, self.whole([texts[i] for i in odd])))
+        plain = [i for i in range(len(texts)) if i not in out]
+        out.update(zip(plain, self._split([texts[i] for i in plain])))
+        return [out[i] for i in range(len(texts))]
+
+    def _split(self, texts: list[str]) -> list[bytes]:
+        words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded = words.flatten().dictionary_encode()
+        which, first = coded.indices.to_numpy(), words.offsets.to_numpy()[:-1]
+        ids = self._words(coded.dictionary.to_pylist())
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // self.width
+        begins = np.cumsum(lengths) - lengths
+        taken = lengths[which]
+        taken[first] = 0  # a first word has no space before it, and is encoded apart
+        ends = np.cumsum(taken)
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[which] - (ends - taken), taken)
+        packed = np.frombuffer(b"".join(ids), self.dtype)[places]
+        bounds = (ends - taken)[first].tolist() + [len(packed)]
+        heads = self.whole([text.split(" ", 1)[0] for text in texts])
+        return [head + packed[a:b].tobytes() for head, a, b in zip(heads, bounds, bounds[1:])]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, each with a space before it."""
         known = self.cache
-        new = list({w for words in split.values() for w in words[1:] if w not in known})
+        new = [w for w in words if w not in known]
+        fresh: dict[str, bytes] = {}
         if new:
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(new)], add_special_tokens=False)[0].ids, self.dtype)
+            found = self.tokenizer.encode_batch_fast([" " + " ".join(new)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, self.dtype)
             packed = ids.tobytes()
             cuts = (np.flatnonzero(self.starts[ids]) * self.width).tolist() + [len(packed)]
             if len(cuts) != len(new) + 1:
                 raise ValueError("the tokenizer does not split texts before single spaces")
-            known.update(zip(new, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
-        for i, words in split.items():
-            out[i] = first[i] + b"".join(map(known.__getitem__, words[1:]))
-        for word in new:
-            if len(word) > CACHED_CHARS:
-                del known[word]
+            fresh = dict(zip(new, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
+        out = [fresh[w] if w in fresh else known[w] for w in words]
+        room = CACHED_WORDS - len(known)
+        known.update((w, fresh[w]) for w in new[:max(0, room)] if len(w) <= CACHED_CHARS)
         return out
 
 
@@ -122,8 +135,10 @@ def train_dictionary(texts: DataFrame, tokenizer_path: str, end_id: int | None)
     from a dictionary left out. A corpus too small to train on gives a
     dictionary of its plain content, or an empty one.
     """
+    # The keys are chosen first, so that only the sample's texts travel.
+    keys = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
     sample = (texts.where(F.octet_length("_text").between(1, 65_536))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "_text").limit(SAMPLE_DOCS).select("_text"))
+              .join(F.broadcast(keys.distinct()), "doc_id", "left_semi").select("_text").limit(SAMPLE_DOCS))
     encoder = word_encoder(tokenizer_path)
     end = b"" if end_id is None else np.array([end_id], encoder.dtype).tobytes()
     samples = [ids + end for ids in encoder.encode([r[0] for r in sample.collect()])]
@@ -159,7 +174,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         compress = zstandard.ZstdCompressor(level=1, dict_data=_dictionary(shared.value)).compress
         index, offset = [], 0
         for batch in batches:
-            for part in rows(batch):
+            for part in rows(batch, 8_000_000):
                 frames = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
                     ids += end
