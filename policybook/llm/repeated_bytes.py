@@ -6,7 +6,7 @@ sort of suffixes:
 
 1. Of every ``LENGTH`` consecutive bytes, the ``GRAM`` bytes with the least hash
    mark an anchor. Equal strings have equal anchors, so only the suffixes at
-   anchors are needed, about one in eighteen. Each keeps the bytes before it
+   anchors are needed, about one in twenty. Each keeps the bytes before it
    that strings with this anchor reach back to.
 2. Tasks sort their suffixes into runs, front-code them (the length of the
    prefix shared with the suffix before, and the rest), and exchange them by a
@@ -32,7 +32,7 @@ from policybook.llm.batches import rows
 
 #: Bytes of a string that counts as repeated, and of the part that marks its anchor.
 LENGTH = 50
-GRAM = 16
+GRAM = 12
 BACK = LENGTH - GRAM
 #: Text bytes of a sorted run, and of a part of the exchange.
 RUN_BYTES = 12_000_000
@@ -53,7 +53,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     joined = np.frombuffer(bytes(BACK) + b"".join(texts) + bytes(LENGTH), np.uint8)
     total = int(sizes.sum())
     eights = np.ndarray(total + BACK + 8, "<u8", joined, 0, (1,)).copy()
-    hashed = (eights[BACK:BACK + total] * np.uint64(0x9E3779B97F4A7C15)) ^ (eights[BACK + 8:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    hashed = (eights[BACK:BACK + total] * np.uint64(0x9E3779B97F4A7C15)) ^ (eights[BACK + GRAM - 8:BACK + GRAM - 8 + total] * np.uint64(0xC2B2AE3D27D4EB4F))
     hashed = (hashed ^ (hashed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     keys = (hashed & ~_LOW) | np.arange(total, dtype=np.uint64)
     span = 1
@@ -84,21 +84,38 @@ def shared_prefixes(data: np.ndarray) -> np.ndarray:
     return np.r_[0, np.where(differs.any(axis=1), differs.argmax(axis=1), data.shape[1])][:len(data)].astype(np.uint8)
 
 
-def front_code(data: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """Sorted rows as prefix lengths and the bytes after them."""
+def _filled(back: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """Places of each row that hold text: the rest are 0 and need not be sent."""
+    place = np.arange(LENGTH)
+    return np.concatenate([place < (ahead + LENGTH)[:, None], place[:BACK] < back[:, None]], axis=1)
+
+
+def front_code(data: np.ndarray, back: np.ndarray, ahead: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
+    """Sorted rows as prefix lengths and the text after them, from and before the anchor."""
     prefixes = shared_prefixes(data)
-    return prefixes, data[np.arange(data.shape[1]) >= prefixes[:, None]].tobytes()
+    own = (np.arange(_WIDTH) >= prefixes[:, None]) & _filled(back, ahead)
+    return prefixes, data[:, :LENGTH][own[:, :LENGTH]].tobytes(), data[:, LENGTH:][own[:, LENGTH:]].tobytes()
 
 
-def front_decode(prefixes: np.ndarray, rest: bytes) -> np.ndarray:
+def front_decode(back: np.ndarray, ahead: np.ndarray, prefixes: np.ndarray, after: bytes, before: bytes) -> np.ndarray:
     """The rows that ``front_code`` was given."""
     own = np.arange(_WIDTH) >= prefixes[:, None]
+    sent = own & _filled(back, ahead)
     data = np.zeros(own.shape, np.uint8)
-    data[own] = np.frombuffer(rest, np.uint8)
+    data[:, :LENGTH][sent[:, :LENGTH]] = np.frombuffer(after, np.uint8)
+    data[:, LENGTH:][sent[:, LENGTH:]] = np.frombuffer(before, np.uint8)
     source = np.maximum.accumulate(np.where(own, np.arange(len(own), dtype=np.int32)[:, None], 0), axis=0)
     return np.take_along_axis(data, source, axis=0)
 
 
+def _gram_hash(data: np.ndarray) -> np.ndarray:
+    """Hash of each row's anchor."""
+    one = np.ascontiguousarray(data[:, :8]).view("<u8").ravel()
+    two = np.ascontiguousarray(data[:, GRAM - 8:GRAM]).view("<u8").ravel()
+    mixed = (one * np.uint64(0xBF58476D1CE4E5B9)) ^ (two * np.uint64(0x94D049BB133111EB))
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+
+
 def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[int], list[int]]:
     """Merges sorted runs with a loser tree that keeps shared prefix lengths.
 
@@ -211,9 +228,7 @@ def sorted_run(keys: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[p
             begin, held = i + 1, 0
     owner, first, last, anchor, data = (np.concatenate(p) for p in zip(*parts))
     del parts
-    grams = np.ascontiguousarray(data[:, :GRAM]).view("<u8")
-    mixed = (grams[:, 0] * np.uint64(0xBF58476D1CE4E5B9)) ^ (grams[:, 1] * np.uint64(0x94D049BB133111EB))
-    bucket = ((mixed ^ (mixed >> np.uint64(33))) % np.uint64(buckets)).astype(np.int64)
+    bucket = ((_gram_hash(data) >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(data.view(f"S{_WIDTH}").ravel(), kind="stable")
     order = order[np.argsort(bucket[order], kind="stable")]
     owner, first, last, anchor, data, bucket = (x[order] for x in (owner, first, last, anchor, data, bucket))
@@ -225,14 +240,16 @@ def sorted_run(keys: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[p
     repeat = ids > np.repeat(np.minimum.reduceat(ids, firsts), np.diff(np.r_[firsts, len(ids)])) if len(ids) else ids > 0
     yield _span_rows(owner[repeat], keys, first[repeat], last[repeat] + LENGTH, int(bucket[0]) if len(bucket) else 0)
     owner, first, last, anchor, data, bucket = (x[~repeat] for x in (owner, first, last, anchor, data, bucket))
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=3).compress
+    back, ahead = (anchor - first).astype(np.uint8), (last - anchor).astype(np.int8)
     bounds = np.flatnonzero(np.r_[True, np.diff(bucket) != 0]) if len(bucket) else np.array([], int)
     numbers, segments = bucket[bounds], []
     for a, b in zip(bounds, np.r_[bounds[1:], len(bucket)]):
         docs, which = np.unique(owner[a:b], return_inverse=True)
-        segments.append(pack(pickle.dumps((
-            keys[docs], which.astype(np.uint32), anchor[a:b], (anchor - first)[a:b].astype(np.uint8),
-            (last - anchor)[a:b].astype(np.int8), *front_code(data[a:b])), protocol=5)))
+        prefixes, after, before = front_code(data[a:b], back[a:b], ahead[a:b].astype(int))
+        segments.append(pickle.dumps((pack(pickle.dumps((
+            keys[docs], which.astype(np.uint32), anchor[a:b].astype(np.uint32) if anchor[a:b].max() <= int(_LOW) else anchor[a:b],
+            back[a:b], ahead[a:b], prefixes), protocol=5)), pack(after), pack(before)), protocol=5))
     empty = pa.nulls(len(numbers), pa.int64())
     yield pa.table({"bucket": numbers, "segment": pa.array(segments, pa.binary()), "doc_id": empty, "text_key": empty,
                     "spans": pa.nulls(len(numbers), pa.binary())})
@@ -243,19 +260,20 @@ def merge_bucket(table: pa.Table) -> pa.Table:
     table = table.select(["bucket", "segment", "doc_id", "text_key", "spans"])
     passed = table.filter(table["segment"].is_null())
     unpack = zstandard.ZstdDecompressor().decompress
-    segments = [pickle.loads(unpack(s)) for s in table["segment"].to_pylist() if s is not None]
+    sent = [pickle.loads(s) for s in table["segment"].to_pylist() if s is not None]
+    segments = [(*pickle.loads(unpack(head)), unpack(after), unpack(before)) for head, after, before in sent]
+    del sent
     if not segments:
         return passed
     keys = np.concatenate([s[0] for s in segments])
     offsets = np.cumsum([0] + [len(s[0]) for s in segments])
     doc = np.concatenate([s[1].astype(np.int64) + o for s, o in zip(segments, offsets)])
     anchor, back, ahead = (np.concatenate([s[i] for s in segments]).astype(np.int64) for i in (2, 3, 4))
-    data = np.concatenate([front_decode(s[5], s[6]) for s in segments])
+    data = np.concatenate([front_decode(s[3], s[4].astype(int), *s[5:]) for s in segments])
     run = np.repeat(np.arange(len(segments)), [len(s[1]) for s in segments])
     del segments
     # An anchor that one document alone has cannot repeat an earlier one.
-    grams = np.ascontiguousarray(data[:, :GRAM]).view("<u8")
-    mixed = (grams[:, 0] * np.uint64(0x9E3779B97F4A7C15)) ^ (grams[:, 1] * np.uint64(0xD6E8FEB86659FD93))
+    mixed = _gram_hash(data)
     order = np.argsort(mixed)
     firsts = np.flatnonzero(np.r_[True, np.diff(mixed[order]) != 0])
     ids = keys[doc, 0]
@@ -310,11 +328,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = (source.mapInArrow(sort, _SPANS).groupBy("bucket").applyInArrow(merge_bucket, _SPANS)
              .groupBy(F.col("doc_id").alias("id"), "text_key").agg(F.collect_list("spans").alias("spans")))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            for part in rows(batch):
+                yield part.set_column(2, "text", pa.array(map(compress, part.column(2).to_pylist()), pa.binary()))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for part in rows(batch):
                 sizes, packed, kept = [], [], []
-                for text, found in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+                for text, found in zip(map(unpack, part.column(1).to_pylist()), part.column(2).to_pylist()):
                     gone = union(np.frombuffer(b"".join(found or []), "<i8").reshape(-1, 2))
                     edges = [0, *gone.ravel().tolist(), len(text)]
                     sizes.append(len(text))
@@ -324,7 +349,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary()), pa.array(kept, pa.binary())],
                     names=["doc_id", "n_bytes", "spans", "kept"])
 
-    return (source.join(spans, ["id", "text_key"], "left")
+    # Texts travel compressed to meet their spans.
+    return (source.mapInArrow(pack, source.schema).join(spans, ["id", "text_key"], "left")
             .select(F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "text", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, spans binary, kept binary"))
 
