@@ -299,6 +299,30 @@ def merge_bucket(table: pa.Table) -> pa.Table:
     return pa.concat_tables([passed, found.cast(passed.schema)])
 
 
+def pack_spans(table: pa.Table, parts: int) -> pa.Table:
+    """Rows of spans by document as one packed row per part of the documents."""
+    ids, keys = table["doc_id"].to_numpy(), table["text_key"].to_numpy()
+    part = ((ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(24)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    spans = np.array([*table["spans"].to_pylist(), None], object)[:-1]
+    compress, numbers, packed = zstandard.ZstdCompressor(level=1).compress, [], []
+    for rows_ in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+        numbers.append(int(part[rows_[0]]))
+        packed.append(compress(pickle.dumps((ids[rows_], keys[rows_], spans[rows_].tolist()), protocol=5)))
+    return pa.table({"part": pa.array(numbers, pa.int64()), "packed": pa.array(packed, pa.binary())})
+
+
+def unpack_spans(table: pa.Table) -> pa.Table:
+    """All spans of each document of one part, overlaps joined: one row per document."""
+    unpack, found = zstandard.ZstdDecompressor().decompress, {}
+    for packed in table["packed"].to_pylist():
+        for doc_id, text_key, spans in zip(*(x if isinstance(x, list) else x.tolist() for x in pickle.loads(unpack(packed)))):
+            found.setdefault((doc_id, text_key), []).append(spans)
+    return pa.table({
+        "id": pa.array([k[0] for k in found], pa.int64()), "text_key": pa.array([k[1] for k in found], pa.int64()),
+        "spans": pa.array([union(np.frombuffer(b"".join(v), "<i8").reshape(-1, 2)).tobytes() for v in found.values()], pa.binary())})
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Documents (``doc_id``, ``text``) without the bytes that repeat earlier ones.
 
@@ -325,8 +349,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         yield from table.to_batches()
                     ids, texts, held = [], [], 0
 
-    spans = (source.mapInArrow(sort, _SPANS).groupBy("bucket").applyInArrow(merge_bucket, _SPANS)
-             .groupBy(F.col("doc_id").alias("id"), "text_key").agg(F.collect_list("spans").alias("spans")))
+    # Each bucket has spans of many documents; they travel packed by part of the documents.
+    spans = (source.mapInArrow(sort, _SPANS).groupBy("bucket")
+             .applyInArrow(lambda table: pack_spans(merge_bucket(table), buckets), "part long, packed binary")
+             .groupBy("part").applyInArrow(unpack_spans, "id long, text_key long, spans binary"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress
@@ -340,7 +366,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for part in rows(batch):
                 sizes, packed, kept = [], [], []
                 for text, found in zip(map(unpack, part.column(1).to_pylist()), part.column(2).to_pylist()):
-                    gone = union(np.frombuffer(b"".join(found or []), "<i8").reshape(-1, 2))
+                    gone = np.frombuffer(found or b"", "<i8").reshape(-1, 2)
                     edges = [0, *gone.ravel().tolist(), len(text)]
                     sizes.append(len(text))
                     packed.append(gone.tobytes())
