@@ -195,7 +195,7 @@ def _group_pairs(group: pa.Table, nearest: bool) -> Iterator[pa.RecordBatch]:
     sketches = np.array(group["sketches"].to_pylist())
     signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(len(nodes), SIGNATURE)
     column = int(np.flatnonzero(sketches[0] == group["value"][0].as_py())[0])
-    step = max(1, 40_000_000 // (SIGNATURE * len(nodes)))
+    step = max(1, 8_000_000 // (SIGNATURE * len(nodes)))
     for at in range(0, len(nodes), step):
         some = signatures[at:at + step]
         agree = (some[:, None] == signatures[None]).sum(axis=2, dtype=np.uint8)
@@ -207,7 +207,8 @@ def _group_pairs(group: pa.Table, nearest: bool) -> Iterator[pa.RecordBatch]:
         else:
             i, j = np.nonzero(agree >= SIGNATURE_AGREES * SIGNATURE)
             i = i + at
-            first = (i < j) & ((sketches[i] == sketches[j]).argmax(axis=1) == column)
+            i, j = i[i < j], j[i < j]
+            first = (sketches[i] == sketches[j]).argmax(axis=1) == column
         a, b = nodes[i[first]], nodes[j[first]]
         swap = a > b
         yield pa.RecordBatch.from_arrays(
