@@ -13,9 +13,11 @@ Equal texts are merged first and need no comparison. Links are then found in
 two passes over the groups of equal sketches. The first compares each document
 with one central document of the group. The second looks at the pairs of the
 group that are not yet connected: the most similar of each document first, then
-all that are still apart. It aligns those whose signatures of ``SIGNATURE``
-minimum hashes come near the wanted similarity. So no component is left apart,
-and large groups of copies don't expand into all their pairs.
+all that are still apart. Signatures of ``SIGNATURE`` minimum hashes rule out most
+of them, and the shingles two documents share rule out the rest that cannot reach
+``SIMILARITY``; only what is left becomes a pair and is aligned. So no component
+is left apart, and large groups don't expand into all their pairs. Groups of more
+than ``BLOCK`` documents are compared block against block, in tasks of their own.
 """
 
 from __future__ import annotations
@@ -40,9 +42,15 @@ SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_SHINGLES = 3
 #: Minimum hashes of a signature, and the share that must agree before a pair is aligned:
-#: three standard deviations below SIMILARITY.
+#: four standard deviations below SIMILARITY.
 SIGNATURE = 96
-SIGNATURE_AGREES = 0.68
+SIGNATURE_AGREES = 0.636
+#: Least shingle hashes kept to compare two documents by; shorter documents keep all of theirs,
+#: which makes the comparison exact. Longer ones get four standard deviations of slack.
+KEPT_SHINGLES = 512
+SLACK = 0.071
+#: Documents of a group that one task compares with as many others.
+BLOCK = 2_000
 
 _LOW = np.uint64((1 << 30) - 1)
 _FACTORS = np.random.default_rng(11).integers(1 << 62, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -50,8 +58,8 @@ _SIGNERS = np.random.default_rng(12).integers(1 << 30, 1 << 31, SIGNATURE, dtype
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def sketch(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Sketches and signatures, a row of each per text; sketches of texts without words are 0."""
+def _labelled_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all texts' occurrence-labelled shingles, each one's place in its text, and shingles and words per text."""
     words = pc.utf8_split_whitespace(pa.array([" ".join(t.split()) for t in texts], pa.large_string()))
     coded = pc.list_flatten(words).dictionary_encode()
     hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)[coded.indices.to_numpy()]
@@ -77,6 +85,20 @@ def sketch(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     occurrence[order] = np.arange(len(order)) - np.repeat(firsts, np.diff(np.r_[firsts, len(order)]))
     labelled = (shingles + occurrence * np.uint64(0xD6E8FEB86659FD93)) * _MIX
     labelled ^= labelled >> np.uint64(32)
+    return labelled, place, n, n_words
+
+
+def shingle_sets(texts: list[str]) -> list[bytes]:
+    """The least ``KEPT_SHINGLES`` shingle hashes of each text, in ascending order."""
+    labelled, _, n, _ = _labelled_shingles(texts)
+    short = (labelled >> np.uint64(32)).astype(np.uint32)
+    return [np.sort(part)[:KEPT_SHINGLES].tobytes() for part in np.split(short, np.cumsum(n)[:-1])]
+
+
+def sketch(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches and signatures, a row of each per text; sketches of texts without words are 0."""
+    labelled, place, n, n_words = _labelled_shingles(texts)
+    starts = np.cumsum(n) - n
     out = np.zeros((len(texts), SKETCHES), np.int64)
     low = place.astype(np.uint64) & _LOW
     for j, factor in enumerate(_FACTORS):
@@ -163,10 +185,11 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def pair_finder(nearest: bool):
     """Finds pairs of a group in different components whose signatures agree enough.
 
-    Rows (``value``, ``node``, ``component``, ``sketches``, ``signature``) come
-    sorted by ``value``, which names the group. With ``nearest``, a document
-    gives only the pair that agrees most. Otherwise all pairs are given, each
-    in the group of its first common sketch alone.
+    Rows (``cell``, ``block``, ``value``, ``node``, ``component``, ``sketches``,
+    ``signature``, ``shingles``) come sorted by ``cell``, which names one or two
+    blocks of a group. With ``nearest``, a document gives only the pair that
+    agrees most. Otherwise all pairs that may be similar are given, each in the
+    group of its first common sketch alone.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: pa.Table | None = None
@@ -174,7 +197,7 @@ def pair_finder(nearest: bool):
             table = kept if batch is None else pa.concat_tables([*[kept] * (kept is not None), pa.Table.from_batches([batch])])
             if table is None or not table.num_rows:
                 continue
-            values = table["value"].to_numpy()
+            values = table["cell"].to_numpy()
             bounds = np.r_[0, np.flatnonzero(np.diff(values)) + 1, len(values)]
             whole = len(bounds) - (1 if batch is None else 2)  # the last group may go on in the next batch
             for start, end in zip(bounds[:whole], bounds[1:whole + 1]):
@@ -189,17 +212,51 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+class SharedShingles:
+    """Tells which documents of a group share enough shingles to be similar."""
+
+    def __init__(self, sets: list[bytes]):
+        self.sizes = np.array([len(s) // 4 for s in sets])
+        found, codes = np.unique(np.frombuffer(b"".join(sets), np.uint32), return_inverse=True)
+        self.codes = np.zeros((len(sets), self.sizes.max()), np.int32)
+        self.codes[np.arange(self.codes.shape[1]) < self.sizes[:, None]] = codes + 1  # 0: no shingle
+        # Up to this hash all shingles of the document are known.
+        self.known = np.where(self.sizes < KEPT_SHINGLES, len(found) + 1, self.codes[:, -1])
+        self.whole = len(found) + 1
+        self.mine = np.zeros(len(found) + 2, bool)
+
+    def enough(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Whether each pair may reach ``SIMILARITY``; ``i`` is in ascending order."""
+        keep = np.zeros(len(i), bool)
+        cuts = np.union1d(np.flatnonzero(np.diff(i)) + 1, np.arange(0, len(i), BLOCK))
+        for start, end in zip(cuts, np.r_[cuts[1:], len(i)]):
+            one, others = self.codes[i[start], :self.sizes[i[start]]], self.codes[j[start:end]]
+            self.mine[one] = True
+            common = self.mine[others].sum(axis=1)
+            self.mine[one] = False
+            upto = np.minimum(self.known[i[start]], self.known[j[start:end]])
+            total = np.searchsorted(one, upto, side="right") + ((others <= upto[:, None]) & (others > 0)).sum(axis=1)
+            least = np.where(upto == self.whole, SIMILARITY - 1e-9, SIMILARITY - SLACK)
+            keep[start:end] = common >= least * (total - common)
+        return keep
+
+
 def _group_pairs(group: pa.Table, nearest: bool) -> Iterator[pa.RecordBatch]:
     nodes = np.array(group["node"].to_pylist(), object)
     components = np.unique(np.array(group["component"].to_pylist(), object), return_inverse=True)[1]
     sketches = np.array(group["sketches"].to_pylist())
     signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(len(nodes), SIGNATURE)
     column = int(np.flatnonzero(sketches[0] == group["value"][0].as_py())[0])
+    shared = SharedShingles(group["shingles"].to_pylist())
+    blocks = group["block"].to_numpy()
+    two_blocks = blocks.min() != blocks.max()
     step = max(1, 8_000_000 // (SIGNATURE * len(nodes)))
     for at in range(0, len(nodes), step):
         some = signatures[at:at + step]
         agree = (some[:, None] == signatures[None]).sum(axis=2, dtype=np.uint8)
         agree[components[at:at + step, None] == components[None]] = 0
+        if two_blocks:  # each block meets itself in a cell of its own
+            agree[blocks[at:at + step, None] == blocks[None]] = 0
         if nearest:
             i, j = np.arange(len(some)), agree.argmax(axis=1)
             first = agree[i, j] >= SIGNATURE_AGREES * SIGNATURE
@@ -209,7 +266,9 @@ def _group_pairs(group: pa.Table, nearest: bool) -> Iterator[pa.RecordBatch]:
             i = i + at
             i, j = i[i < j], j[i < j]
             first = (sketches[i] == sketches[j]).argmax(axis=1) == column
-        a, b = nodes[i[first]], nodes[j[first]]
+        i, j = i[first], j[first]
+        similar = shared.enough(i, j)
+        a, b = nodes[i[similar]], nodes[j[similar]]
         swap = a > b
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.where(swap, b, a), pa.binary()), pa.array(np.where(swap, a, b), pa.binary())], names=["a", "b"])
@@ -255,16 +314,28 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = write_table(verify(first, texts), f"{folder}/first_links")
     components = connected_components(links)
 
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in rows(batch):
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shingle_sets(part.column(1).to_pylist()), pa.binary())],
+                                                 names=["node", "shingles"])
+
     # Then pairs in different components: the most similar of each document, and at last all.
     tried = first
     for step, nearest in (("nearest", True), ("all", False)):
         labelled = buckets.join(components, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component"))
-        mixed = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        open_ = labelled.join(mixed.select("value"), "value", "left_semi")
+        mixed = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low != high")
+        open_ = labelled.join(mixed.select("value", "blocks"), "value")
         signed = (members.join(open_.select(F.col("node").alias("text_key")).distinct(), "text_key", "left_semi")
                   .groupBy(F.col("text_key").alias("node")).agg(F.first("sketches").alias("sketches"), F.first("signature").alias("signature")))
-        rows_ = open_.join(signed, "node").select("value", "node", "component", "sketches", "signature")
-        found = (rows_.repartition("value").sortWithinPartitions("value")
+        known = texts.join(open_.select("node").distinct(), "node", "left_semi").select("node", "text").mapInArrow(sets, "node binary, shingles binary")
+        placed_in = open_.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
+            "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        cells = placed_in.withColumn("cell", F.xxhash64("value", F.least("block", "other"), F.greatest("block", "other")))
+        rows_ = cells.join(signed.join(known, "node"), "node").select(
+            "cell", "block", "value", "node", "component", "sketches", "signature", "shingles")
+        found = (rows_.repartition("cell").sortWithinPartitions("cell")
                  .mapInArrow(pair_finder(nearest), first.select("a", "b").schema).distinct())
         pairs = write_table(found.join(tried, ["a", "b"], "left_anti"), f"{folder}/{step}_pairs")
         more = write_table(verify(pairs, texts), f"{folder}/{step}_links")

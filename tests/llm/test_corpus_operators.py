@@ -171,6 +171,37 @@ def test_near_duplicates_form_groups(docs, rows):
     assert sum(r.text == rows[0][1] for r in kept.collect()) == 1
 
 
+def test_groups_of_a_family_equal_brute_force(spark, monkeypatch):
+    """Edited copies of one text, some just too far from the others, in groups of several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = np.random.default_rng(3)
+    base = [f"word{i}" for i in range(120)]
+    texts = []
+    for _ in range(90):
+        words = list(base)
+        for at in rng.choice(120, rng.integers(1, 5), replace=False):
+            words[at] = f"edit{rng.integers(10_000)}"
+        texts.append(" ".join(words))
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_duplicates.similarity(texts[i], texts[j]) >= near_duplicates.SIMILARITY:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == dict(enumerate(group))
+
+
+def test_shared_shingles_bound_the_similarity():
+    """A pair is ruled out only if it is not similar, also for texts of more shingles than are kept."""
+    long = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(long), " ".join(long[:2700]), " ".join(long[:1500]), " ".join(long[:100]), " ".join(long[:85]), "one two"]
+    shared = near_duplicates.SharedShingles(near_duplicates.shingle_sets(texts))
+    i, j = (x.ravel() for x in np.indices((6, 6)))
+    keep = dict(zip(zip(i.tolist(), j.tolist()), shared.enough(i, j).tolist()))
+    assert {pair for pair, near in keep.items() if near and pair[0] < pair[1]} == {(0, 1), (3, 4)}
+
+
 def test_alignment_equals_the_full_table():
     chars = random.Random(3)
     for _ in range(300):
