@@ -25,7 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policybook.functions.columns import KEY, MONEY_SUM, money_sum, ratio
+from policybook.functions.columns import KEY, MONEY, MONEY_SUM, money_sum, ratio
+from policybook.operators.preparation import with_valid_rates
 
 BASES = ("claim_rows", "book")
 
@@ -86,6 +87,25 @@ def loss_ratio(policies: DataFrame, claims: DataFrame, by: Sequence[str], basis:
     return out.orderBy(*by) if by else out
 
 
+def rate_adequacy(policies: DataFrame, claims: DataFrame, rate_card: DataFrame) -> DataFrame:
+    """Rate-card premium against claim cost per segment and tenure, flagging cells priced below cost.
+
+    Of several valid rates the latest applies. Policies without one are counted
+    as ``unpriced`` and left out of both sums.
+    """
+    rate = F.array_max("_valid")["annual_rate"]
+    priced = with_valid_rates(policies, rate_card).withColumn("_card", (rate * F.col("policy_tenure")).cast(MONEY))
+    both = priced.join(claim_cost_by_key(claims), KEY, "left")
+    return (
+        both.groupBy("vehicle_class", "policy_tenure")
+        .agg(F.count("*").alias("policies"), F.count_if(F.col("_card").isNull()).alias("unpriced"),
+             F.coalesce(money_sum("_card"), F.lit(0)).cast(MONEY_SUM).alias("card_premium"),
+             F.coalesce(money_sum(F.when(F.col("_card").isNotNull(), F.col("claim_cost"))), F.lit(0)).cast(MONEY_SUM).alias("claim_cost"))
+        .withColumns({"cost_ratio": ratio("claim_cost", "card_premium"), "underpriced": F.col("claim_cost") > F.col("card_premium")})
+        .orderBy("vehicle_class", "policy_tenure")
+    )
+
+
 def profit(policies: DataFrame, claims: DataFrame, by: Sequence[str], basis: str) -> DataFrame:
     """Premium, claim cost and profit (premium minus cost) per group."""
     out = premium_and_cost(policies, claims, by, basis)

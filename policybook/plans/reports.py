@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from policybook.functions.columns import KEY
 from policybook.operators import (
-    actuarial, approximate, changes, claims as claim_ops, customers, exposure, preparation, premium,
-    profitability, quality, scenarios, scoring,
+    actuarial, approximate, changes, claims as claim_ops, customers, development, exposure, preparation, premium,
+    profitability, quality, renewals, scenarios, scoring,
 )
 from policybook.sources import raw
 from policybook.sources.curated import curate_claims, curate_policies, superseded_claim_revisions, valid_policies
@@ -139,6 +139,18 @@ def loss_ratio_by_tenure_merged_book(spark: SparkSession, data_dir: str) -> Data
     return changes.merged_book_loss_ratio(merged, claim_table(spark, data_dir))
 
 
+def loss_ratio_as_of(spark: SparkSession, data_dir: str, instants: list[str] | None = None) -> DataFrame:
+    """Book-basis loss ratio as known at each instant, by default the first of each month from 2025-01 to 2026-03."""
+    instants = instants or [f"{day}T00:00:00Z" for day in development.month_starts("2025-01", "2026-03")]
+    versions = changes.policy_history(*_book_and_changes(spark, data_dir))
+    return development.loss_ratio_as_of(versions, raw.read_claims(spark, data_dir), instants)
+
+
+def rate_adequacy_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate-card premium against observed claim cost per segment and tenure."""
+    return profitability.rate_adequacy(*_pc(spark, data_dir), raw.read_rate_card(spark, data_dir))
+
+
 # Profit and growth -----------------------------------------------------------
 
 def profit_by_tenure_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,6 +417,23 @@ def cancellations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.cancellations_by_month(*_book_and_changes(spark, data_dir))
 
 
+def premium_movement_by_month(spark: SparkSession, data_dir: str, first: str = "2024-01", last: str = "2026-02") -> DataFrame:
+    """Premium on the books at the start and end of each month, and what moved it."""
+    return development.premium_movement(changes.policy_history(*_book_and_changes(spark, data_dir)), first, last)
+
+
+def renewal_retention(spark: SparkSession, data_dir: str, first: str = "2025-12-01", last: str = "2026-05-31",
+                      grace_days: int = 30) -> DataFrame:
+    """Share of expiring policies and premium that renews, per month of expiry and segment."""
+    merged = changes.merge_policy_changes(*_book_and_changes(spark, data_dir))
+    return renewals.renewal_retention(merged, raw.read_renewals(spark, data_dir), first, last, grace_days)
+
+
+def cancellation_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium to refund on each cancelled policy."""
+    return renewals.cancellation_refunds(changes.merge_policy_changes(*_book_and_changes(spark, data_dir)))
+
+
 # Preparation ------------------------------------------------------------------
 
 def policy_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,18 @@ RATE_CARD_SCHEMA = T.StructType([
     T.StructField("valid_to", T.DateType()),
 ])
 
+RENEWALS_SCHEMA = T.StructType([
+    T.StructField("renewal_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("vehicle_id", T.LongType()),
+    T.StructField("renewed_at", T.TimestampType()),
+    T.StructField("start_date", T.DateType()),
+    T.StructField("policy_tenure", T.IntegerType()),
+    T.StructField("premium", T.DecimalType(18, 2)),
+])
+
 SCHEMAS = {
+    "renewals": RENEWALS_SCHEMA,
     "policies": POLICIES_SCHEMA,
     "claims": CLAIMS_SCHEMA,
     "policy_changes": POLICY_CHANGES_SCHEMA,
@@ -99,6 +110,10 @@ def read_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "policy_changes")
 
 
+def read_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "renewals")
+
+
 def read_claim_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "claim_rules")
 
