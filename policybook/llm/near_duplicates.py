@@ -51,6 +51,8 @@ KEPT_SHINGLES = 512
 SLACK = 0.071
 #: Documents of a group that one task compares with as many others.
 BLOCK = 2_000
+#: Texts hashed at one time: their shingles take many times as much memory.
+SLICE_BYTES = 1_000_000
 
 _LOW = np.uint64((1 << 30) - 1)
 _FACTORS = np.random.default_rng(11).integers(1 << 62, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -289,7 +291,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in rows(batch):
+            for part in rows(batch, SLICE_BYTES):
                 found, signatures = sketch([t or "" for t in part.column(2).to_pylist()])
                 lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, SKETCHES, dtype=np.int32), pa.array(found.ravel()))
                 signed = pa.array([row.tobytes() for row in signatures], pa.binary())
@@ -316,7 +318,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in rows(batch):
+            for part in rows(batch, SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shingle_sets(part.column(1).to_pylist()), pa.binary())],
                                                  names=["node", "shingles"])
 
