@@ -42,7 +42,7 @@ SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_SHINGLES = 3
 #: Minimum hashes of a signature, and the share that must agree before a pair is aligned:
-#: four standard deviations below SIMILARITY.
+#: four standard deviations below SIMILARITY. Of each hash a byte is kept; chance matches only add pairs to check.
 SIGNATURE = 96
 SIGNATURE_AGREES = 0.636
 #: Least shingle hashes kept to compare two documents by; shorter documents keep all of theirs,
@@ -90,15 +90,21 @@ def _labelled_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.nda
     return labelled, place, n, n_words
 
 
-def shingle_sets(texts: list[str]) -> list[bytes]:
-    """The least ``KEPT_SHINGLES`` shingle hashes of each text, in ascending order."""
+def signed(texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+    """Signature of each text, and its least ``KEPT_SHINGLES`` shingle hashes in ascending order."""
     labelled, _, n, _ = _labelled_shingles(texts)
+    starts = np.cumsum(n) - n
     short = (labelled >> np.uint64(32)).astype(np.uint32)
-    return [np.sort(part)[:KEPT_SHINGLES].tobytes() for part in np.split(short, np.cumsum(n)[:-1])]
+    signatures = np.empty((len(texts), SIGNATURE), np.uint8)
+    for j, factor in enumerate(_SIGNERS):
+        hashed = short * factor
+        least = np.minimum.reduceat(hashed ^ (hashed >> np.uint32(15)), starts)
+        signatures[:, j] = (least * np.uint32(0x9E3779B1)) >> np.uint32(24)
+    return [row.tobytes() for row in signatures], [np.sort(part)[:KEPT_SHINGLES].tobytes() for part in np.split(short, starts[1:])]
 
 
-def sketch(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Sketches and signatures, a row of each per text; sketches of texts without words are 0."""
+def sketch(texts: list[str]) -> pa.ListArray:
+    """Sketches of each text; those of texts without words are 0."""
     labelled, place, n, n_words = _labelled_shingles(texts)
     starts = np.cumsum(n) - n
     out = np.zeros((len(texts), SKETCHES), np.int64)
@@ -117,12 +123,7 @@ def sketch(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             value = (value * _MIX) ^ (value >> np.uint64(31)) ^ np.where(picked[:, i] >= 0, labelled[picked[:, i]], np.uint64(0))
         out[:, j] = value.view(np.int64)
     out[n_words == 0] = 0
-    signatures = np.empty((len(texts), SIGNATURE), np.uint32)
-    short = (labelled >> np.uint64(32)).astype(np.uint32)
-    for j, factor in enumerate(_SIGNERS):
-        hashed = short * factor
-        signatures[:, j] = np.minimum.reduceat(hashed ^ (hashed >> np.uint32(15)), starts)
-    return out, signatures
+    return pa.ListArray.from_arrays(np.arange(0, out.size + 1, SKETCHES, dtype=np.int32), pa.array(out.ravel()))
 
 
 def similarity(one: str, other: str, least: float = SIMILARITY) -> float:
@@ -247,7 +248,7 @@ def _group_pairs(group: pa.Table, nearest: bool) -> Iterator[pa.RecordBatch]:
     nodes = np.array(group["node"].to_pylist(), object)
     components = np.unique(np.array(group["component"].to_pylist(), object), return_inverse=True)[1]
     sketches = np.array(group["sketches"].to_pylist())
-    signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(len(nodes), SIGNATURE)
+    signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(nodes), SIGNATURE)
     column = int(np.flatnonzero(sketches[0] == group["value"][0].as_py())[0])
     shared = SharedShingles(group["shingles"].to_pylist())
     blocks = group["block"].to_numpy()
@@ -292,12 +293,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in rows(batch, SLICE_BYTES):
-                found, signatures = sketch([t or "" for t in part.column(2).to_pylist()])
-                lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, SKETCHES, dtype=np.int32), pa.array(found.ravel()))
-                signed = pa.array([row.tobytes() for row in signatures], pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], lists, signed], names=["doc_id", "text_key", "sketches", "signature"])
+                found = sketch([t or "" for t in part.column(2).to_pylist()])
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], found], names=["doc_id", "text_key", "sketches"])
 
-    schema = source.select("doc_id", "text_key", F.array(F.lit(0).cast("long")).alias("sketches"), F.lit(b"").alias("signature")).schema
+    schema = source.select("doc_id", "text_key", F.array(F.lit(0).cast("long")).alias("sketches")).schema
     members = write_table(source.mapInArrow(sketches, schema), f"{folder}/sketches")
     distinct = members.where("text_key is not null").groupBy(F.col("text_key").alias("node")).agg(F.first("sketches").alias("sketches"))
     placed = distinct.select("node", F.explode("sketches").alias("value")).where("value != 0")
@@ -316,11 +315,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = write_table(verify(first, texts), f"{folder}/first_links")
     components = connected_components(links)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in rows(batch, SLICE_BYTES):
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shingle_sets(part.column(1).to_pylist()), pa.binary())],
-                                                 names=["node", "shingles"])
+                found = part.column(1).to_pylist()
+                signatures, shingles = signed(found)
+                yield pa.RecordBatch.from_arrays([part.column(0), sketch(found), pa.array(signatures, pa.binary()), pa.array(shingles, pa.binary())],
+                                                 names=["node", "sketches", "signature", "shingles"])
+
+    described = write_table(texts.select("node", "text").mapInArrow(
+        describe, "node binary, sketches array<long>, signature binary, shingles binary"), f"{folder}/described")
 
     # Then pairs in different components: the most similar of each document, and at last all.
     tried = first
@@ -329,13 +333,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         mixed = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low != high")
         open_ = labelled.join(mixed.select("value", "blocks"), "value")
-        signed = (members.join(open_.select(F.col("node").alias("text_key")).distinct(), "text_key", "left_semi")
-                  .groupBy(F.col("text_key").alias("node")).agg(F.first("sketches").alias("sketches"), F.first("signature").alias("signature")))
-        known = texts.join(open_.select("node").distinct(), "node", "left_semi").select("node", "text").mapInArrow(sets, "node binary, shingles binary")
         placed_in = open_.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
             "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         cells = placed_in.withColumn("cell", F.xxhash64("value", F.least("block", "other"), F.greatest("block", "other")))
-        rows_ = cells.join(signed.join(known, "node"), "node").select(
+        rows_ = cells.join(described, "node").select(
             "cell", "block", "value", "node", "component", "sketches", "signature", "shingles")
         found = (rows_.repartition("cell").sortWithinPartitions("cell")
                  .mapInArrow(pair_finder(nearest), first.select("a", "b").schema).distinct())

@@ -196,7 +196,7 @@ def test_shared_shingles_bound_the_similarity():
     """A pair is ruled out only if it is not similar, also for texts of more shingles than are kept."""
     long = [f"w{i}" for i in range(3000)]
     texts = [" ".join(long), " ".join(long[:2700]), " ".join(long[:1500]), " ".join(long[:100]), " ".join(long[:85]), "one two"]
-    shared = near_duplicates.SharedShingles(near_duplicates.shingle_sets(texts))
+    shared = near_duplicates.SharedShingles(near_duplicates.signed(texts)[1])
     i, j = (x.ravel() for x in np.indices((6, 6)))
     keep = dict(zip(zip(i.tolist(), j.tolist()), shared.enough(i, j).tolist()))
     assert {pair for pair, near in keep.items() if near and pair[0] < pair[1]} == {(0, 1), (3, 4)}
