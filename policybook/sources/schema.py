@@ -34,6 +34,9 @@ CLAIM_TYPES = {
 
 def _adapt(df: DataFrame, types: Mapping[str, str], columns: Mapping[str, str | Column] | None) -> DataFrame:
     mapping = dict(columns or {})
+    missing = {source for source in mapping.values() if isinstance(source, str) and source not in df.columns}
+    if unknown := sorted(missing | (mapping.keys() - types.keys())):
+        raise ValueError(f"no such columns: {', '.join(unknown)}")
     out = []
     for name, type_ in types.items():
         source = mapping.get(name, name)
@@ -52,7 +55,8 @@ def as_policies(df: DataFrame, columns: Mapping[str, str | Column] | None = None
 
     ``columns`` maps a policy column to a source column name or expression.
     Columns the table lacks are left out, except ``vehicle_id``, which
-    defaults to the customer id (one vehicle per customer).
+    defaults to the customer id (one vehicle per customer). A mapping that
+    names an unknown column is an error.
     """
     return _adapt(df, POLICY_TYPES, columns)
 
