@@ -1,13 +1,15 @@
-"""Near-duplicate vectors by a forest of random-projection trees.
-
-Each tree splits the vectors again and again by a random direction at the
-median. Vectors close to a split go to both sides, so neighbours are seldom
-parted, and many trees make it rarer still. Vectors are compared only within
-leaves, exactly and in double precision.
-
-The splits are fitted on a sample of at most ``SAMPLE`` vectors; every vector is
-put through every tree. Equal vectors are merged first and count with their
-number. A leaf reports a count and one connection per vector, never its pairs.
+"""Near-duplicate vectors by cells around pivots.
+
+Pivots are vectors of a sample, chosen where the sample is densest first and
+never two close together, so a dense group gets one pivot and stays whole. Every
+vector has its home in the cell of its nearest pivot. It also visits the cells of
+the next nearest ones, unless no vector linked to it can have its home there. A
+vector's links are counted in its home cell alone, against all visitors, exactly
+and in double precision. So no pair counts twice.
+
+A cell of many vectors is compared block against block, in tasks of their own.
+Equal vectors are merged first and count with their number. A task reports a
+count and one connection per vector, never its pairs.
 """
 
 from __future__ import annotations
@@ -17,106 +19,80 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import FloatType
 
 from policybook.llm.graph import connected_components
 from policybook.plans.storage import new_run_dir, write_table
 
-#: Cosine from which two vectors are linked.
+#: Cosine from which two vectors are linked, and the distance of two unit vectors at that cosine.
 SIMILARITY = 0.9
-TREES = 12
-#: Vectors a leaf is meant to hold, and the share of vectors on either side of a split that go to both.
-LEAF = 256
-SPILL = 0.05
-#: Vectors the splits are fitted on, and the fewest for a split of its own.
+REACH = (2 - 2 * SIMILARITY) ** 0.5
+#: Cosine from which two vectors are too close for both to be pivots.
+CLOSE = 0.75
+#: Cells a vector is placed in at most, its home included.
+VISITS = 24
+#: Vectors the pivots are chosen from.
 SAMPLE = 20_000
-FITTED = 32
-
-
-class Forest:
-    """Random directions per tree and level, and split points per node."""
-
-    def __init__(self, sample: np.ndarray, depth: int, seed: int = 5):
-        rng = np.random.default_rng(seed)
-        self.directions = rng.standard_normal((TREES, depth, sample.shape[1]))
-        self.splits: list[dict[int, np.ndarray]] = []
-        self.default = np.zeros((TREES, depth, 3))
-        for tree in range(TREES):
-            projected = sample @ self.directions[tree].T
-            fitted, rest = {}, [(1, np.arange(len(sample)))]
-            for level in range(depth):
-                self.default[tree, level] = self._split(projected[:, level])
-                below = []
-                for node, members in rest:
-                    if len(members) >= FITTED:
-                        fitted[node] = self._split(projected[members, level])
-                        left = projected[members, level] < fitted[node][1]
-                        below += [(2 * node, members[left]), (2 * node + 1, members[~left])]
-                rest = below
-            self.splits.append(fitted)
-
-    @staticmethod
-    def _split(values: np.ndarray) -> np.ndarray:
-        return np.quantile(values, [0.5 - SPILL, 0.5, 0.5 + SPILL]) if len(values) else np.zeros(3)
-
-    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and leaves, a pair for every leaf that a vector falls into."""
-        rows, leaves = [], []
-        depth = self.directions.shape[1]
-        for tree, fitted in enumerate(self.splits):
-            projected = vectors @ self.directions[tree].T
-            row, node = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
-            for level in range(depth):
-                distinct, which = np.unique(node, return_inverse=True)
-                bounds = np.array([fitted.get(n, self.default[tree, level]) for n in distinct.tolist()]).reshape(-1, 3)[which]
-                value = projected[row, level]
-                left, right = value < bounds[:, 2], value >= bounds[:, 0]
-                row = np.r_[row[left], row[right]]
-                node = np.r_[2 * node[left], 2 * node[right] + 1]
-            rows.append(row)
-            leaves.append(node + (tree << depth + 1))
-        return np.concatenate(rows), np.concatenate(leaves)
-
-
-def leaf_links(leaf: pa.Table) -> pa.Table:
-    """Links within one leaf, as a count and the least connected node of each vector.
-
-    A pair counts only in the first leaf that holds both, so counts of all
-    leaves add up to the number of linked vectors.
+#: Vectors of a cell that one task compares with as many others.
+BLOCK = 10_000
+
+
+def choose_pivots(sample: np.ndarray, most: int) -> np.ndarray:
+    """At most ``most`` unit vectors of the sample, those with most others close to them first."""
+    met = np.concatenate([(sample[at:at + 500] @ sample.T >= CLOSE).sum(axis=1) for at in range(0, len(sample), 500)])
+    chosen, taken = [], np.zeros(len(sample), bool)
+    for i in np.argsort(-met, kind="stable"):
+        if not taken[i]:
+            chosen.append(i)
+            taken |= sample @ sample[i] >= CLOSE
+            taken[i] = True
+            if len(chosen) == most:
+                break
+    return sample[chosen]
+
+
+def cells_of(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of all unit vectors one after another, each one's home first, and the number of cells of each."""
+    visits = min(VISITS, len(pivots))
+    scores = vectors @ pivots.T
+    cells = np.argpartition(-scores, visits - 1, axis=1)[:, :visits]
+    cells = np.take_along_axis(cells, np.argsort(-np.take_along_axis(scores, cells, 1), axis=1, kind="stable"), 1)
+    near = np.take_along_axis(scores, cells, 1)
+    # A linked vector is at most REACH away, so this far at most can it lean to another pivot.
+    apart = np.linalg.norm(pivots[cells] - pivots[cells[:, :1]], axis=2)
+    kept = near[:, :1] - near <= REACH * apart + 1e-9
+    return cells[kept], kept.sum(axis=1)
+
+
+def block_links(rows: pa.Table) -> pa.Table:
+    """Links from vectors at home in a cell to its visitors, for one block of each.
+
+    Gives each vector at home its number of links, itself included, and every
+    linked vector the least visitor that it is connected with in these blocks.
     """
-    nodes = np.array(leaf["node"].to_pylist(), object)
-    order = np.argsort(nodes)
-    nodes, leaf = nodes[order], leaf.take(order)
-    vectors = np.array(leaf["vector"].to_pylist())
-    copies = leaf["copies"].to_numpy()
-    here = leaf["leaf"][0].as_py()
-    lists = leaf["leaves"].combine_chunks()
-    owner, others = np.repeat(np.arange(len(nodes)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
-    earlier = others < here
-    codes, which = np.unique(others[earlier], return_inverse=True)
-    before = np.zeros((len(nodes), len(codes)), np.float32)
-    before[owner[earlier], which] = 1
-    counts, found = np.zeros(len(nodes), np.int64), []
-    step = max(1, 4_000_000 // len(nodes))
-    for at in range(0, len(nodes), step):
-        i, j = np.nonzero(vectors[at:at + step] @ vectors.T >= SIMILARITY)
-        i += at
-        i, j = i[i != j], j[i != j]
-        found.append((i, j))
-        met = before[at:at + step] @ before.T > 0
-        new = ~met[i - at, j]
-        np.add.at(counts, i[new], copies[j[new]])
-    i, j = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-    least = np.arange(len(nodes))
-    while True:
-        step_to = least.copy()
-        np.minimum.at(step_to, i, least[j])
-        step_to = step_to[step_to]
-        if (step_to == least).all():
-            break
-        least = step_to
-    linked = np.unique(i)
-    return pa.table({"node": pa.array(nodes[linked], pa.binary()), "other": pa.array(nodes[least[linked]], pa.binary()),
-                     "links": counts[linked]})
+    nodes, home = np.array(rows["node"].to_pylist(), object), rows["home"].to_numpy()
+    vectors = _unit(_matrix(rows["vector"]))
+    homes, visitors = np.flatnonzero(home), np.flatnonzero(~home)
+    visitors = visitors[np.argsort(nodes[visitors])]
+    others, copies = vectors[visitors].T, rows["copies"].to_numpy()[visitors].astype(float)
+    counts, first = np.zeros(len(homes), np.int64), np.zeros(len(homes), np.int64)
+    least = np.arange(len(visitors))
+    step = max(1, 4_000_000 // max(1, len(visitors)))
+    for at in range(0, len(homes) if len(visitors) else 0, step):
+        linked = vectors[homes[at:at + step]] @ others >= SIMILARITY
+        counts[at:at + step] = linked @ copies
+        first[at:at + step] = linked.argmax(axis=1)
+        for row in linked[np.count_nonzero(linked, axis=1) > 1]:
+            met = least[row]
+            if (met != met[0]).any():
+                joined = np.zeros(len(visitors), bool)
+                joined[met] = True
+                least[joined[least]] = met.min()
+    found, moved = counts > 0, np.flatnonzero(least != np.arange(len(visitors)))
+    node = np.r_[nodes[homes[found]], nodes[visitors[moved]]]
+    other = np.r_[nodes[visitors[least[first[found]]]], nodes[visitors[least[moved]]]]
+    return pa.table({"node": pa.array(node, pa.binary()), "other": pa.array(other, pa.binary()),
+                     "links": np.r_[counts[found], np.zeros(len(moved), np.int64)]})
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
@@ -130,50 +106,74 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     """
     spark = vectors.sparkSession
     folder = new_run_dir(spark, "vector_links")
+    kind = "float" if isinstance(vectors.schema["embedding"].dataType.elementType, FloatType) else "double"
     number = F.transform("embedding", lambda x: x.cast("double"))
     valid = F.coalesce(F.forall(number, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
                        & F.exists(number, lambda x: x != 0), F.lit(False))
-    keyed = vectors.select("vec_id", F.when(valid, number).alias("vector")).withColumn(
+    keyed = vectors.select("vec_id", F.when(valid, F.col("embedding").cast(f"array<{kind}>")).alias("vector")).withColumn(
         "node", F.unhex(F.md5(F.array_join(F.col("vector").cast("array<string>"), ","))))
     distinct = write_table(keyed.where("node is not null").groupBy("node").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies")), f"{folder}/distinct")
     total = distinct.count()
-    sample = distinct.orderBy("node").limit(SAMPLE).select("vector").toPandas()["vector"]
     if total:
-        forest = Forest(_unit(np.stack(sample)), max(1, int(np.ceil(np.log2(max(2, total / LEAF))))))
-        shared = spark.sparkContext.broadcast(forest)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                unit = _unit(np.array(part.column(1).to_pylist()))
-                row, leaf = shared.value.leaves(unit)
-                order = np.lexsort((leaf, row))
-                row, leaf = row[order], leaf[order]
-                bounds = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(bounds, pa.array(leaf))
-                flat = pa.ListArray.from_arrays(np.arange(0, unit.size + 1, unit.shape[1], dtype=np.int32), pa.array(unit.ravel()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaf), part.column(0).take(pa.array(row)), flat.take(pa.array(row)), part.column(2).take(pa.array(row)),
-                     lists.take(pa.array(row))], names=["leaf", "node", "vector", "copies", "leaves"])
-
-    if total:
-        placed = distinct.mapInArrow(place, "leaf long, node binary, vector array<double>, copies long, leaves array<long>")
-        found = write_table(placed.groupBy("leaf").applyInArrow(leaf_links, "node binary, other binary, links long"), f"{folder}/links")
+        sample = distinct.orderBy("node").limit(SAMPLE).select("vector").toPandas()["vector"]
+        # So many that finding a vector's cells costs about as much as comparing it there.
+        shared = spark.sparkContext.broadcast(choose_pivots(_unit(np.stack(sample).astype(float)), int(np.ceil((VISITS * total) ** 0.5 / 2))))
+        found = write_table(_compared(distinct, shared, f"{folder}/placed"), f"{folder}/links")
     else:
         found = spark.createDataFrame([], "node binary, other binary, links long")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("node != other").select("node", "other"))
-    rows = (keyed.select("vec_id", "node").join(distinct.select("node", "copies"), "node", "left")
-            .join(counts, "node", "left").join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    rows = (keyed.select("vec_id", "node").join(counts, "node", "left").join(components, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
     least = rows.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("least"))
     return rows.join(least, "component", "left").select(
-        "vec_id", F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
+        "vec_id", F.coalesce(F.col("links") - 1, F.lit(0)).alias("n_links"),
         F.when(F.col("component").isNull(), F.col("vec_id")).otherwise(F.col("least")).alias("component_id")
     ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _compared(distinct: DataFrame, pivots, path: str) -> DataFrame:
+    """Links of all ``distinct`` vectors by ``block_links``; their cells are written to ``path``."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, 2_000_000 // max(len(pivots.value), VISITS * pivots.value.shape[1]))
+        for batch in batches:
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                cells, n = cells_of(_unit(_matrix(part.column(1))), pivots.value)
+                lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(n)].astype(np.int32), pa.array(cells.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=["node", "vector", "copies", "cells"])
+
+    schema = distinct.select("*", F.array(F.lit(0)).alias("cells")).schema
+    placed = write_table(distinct.mapInArrow(place, schema), path)
+    spots = placed.select("*", F.posexplode("cells").alias("place", "cell")).drop("cells")
+    blocks = spots.groupBy("cell").agg(
+        F.ceil(F.count_if(F.col("place") == 0) / BLOCK).alias("home_blocks"), F.ceil(F.count("*") / BLOCK).alias("visitor_blocks"))
+
+    def parts(n: str):
+        return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+    def own(n: str):
+        return F.pmod(F.xxhash64("node"), n)
+
+    def meeting(home_block, visitor_block, home: bool):
+        return F.struct(home_block.alias("home_block"), visitor_block.alias("visitor_block"), F.lit(home).alias("home"))
+
+    as_visitor = F.transform(parts("home_blocks"), lambda b: meeting(b, own("visitor_blocks"), False))
+    at_home = F.transform(parts("visitor_blocks"), lambda b: meeting(own("home_blocks"), b, True))
+    # A cell without a home has nothing to count.
+    met = (spots.join(F.broadcast(blocks.where("home_blocks > 0")), "cell")
+           .withColumn("met", F.explode(F.when(F.col("place") == 0, F.concat(as_visitor, at_home)).otherwise(as_visitor)))
+           .select("cell", "met.*", "node", "vector", "copies"))
+    return met.groupBy("cell", "home_block", "visitor_block").applyInArrow(block_links, "node binary, other binary, links long")
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix in double precision."""
+    flat = lists.combine_chunks().flatten() if isinstance(lists, pa.ChunkedArray) else lists.flatten()
+    return flat.to_numpy(zero_copy_only=False).astype(float).reshape(len(lists), -1)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors of length 1, also where squares would overflow or vanish."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)

@@ -13,6 +13,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,6 +250,26 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
 
 
+def test_links_of_a_large_dense_group(spark, monkeypatch):
+    """A third of the vectors are close but different, a third form small groups, and the rest are alone."""
+    rng = np.random.default_rng(6)
+    centres = rng.standard_normal((701, 64))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    group = np.r_[np.zeros(10_000, int), 1 + np.arange(10_000) % 700]
+    vectors = np.r_[centres[group] + 0.04 * rng.standard_normal((20_000, 64)), rng.standard_normal((10_000, 64))]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = np.concatenate([(unit[at:at + 1000] @ unit.T >= 0.9).sum(axis=1) - 1 for at in range(0, len(unit), 1000)])
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors))})
+    monkeypatch.setattr(vector_links, "BLOCK", 3_000)
+    found = vector_links.link_vectors(spark.createDataFrame(table)).orderBy("vec_id").toPandas()
+    links = found["n_links"].to_numpy()
+    assert (links <= true).all()
+    for part in (slice(0, 10_000), slice(10_000, 20_000)):
+        assert links[part].sum() >= 0.97 * true[part].sum()
+    dense = found["component_id"][:10_000][true[:10_000] > 0]
+    assert (dense == dense.min()).all()
+
+
 def test_arc_archives_become_warc(spark, scratch_dir):
     payloads = [b"same", b"same", b"", b"other\r\n\r\nWARC/1.1\r\n"]
     members = []
