@@ -10,6 +10,7 @@ import collections
 import gzip
 import hashlib
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -270,6 +271,18 @@ def test_links_of_a_large_dense_group(spark, monkeypatch):
     assert (dense == dense.min()).all()
 
 
+def test_linked_blocks_take_no_memory_per_pair():
+    vectors = pa.array(list(np.ones((12_000, 8)) + 0.01 * np.random.default_rng(7).standard_normal((12_000, 8))))
+    nodes = [b"%05d" % (i % 6_000) for i in range(12_000)]
+    rows = pa.table({"node": nodes, "home": np.arange(12_000) < 6_000, "vector": vectors, "copies": np.ones(12_000, int)})
+    tracemalloc.start()
+    found = vector_links.block_links(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6_000 ** 2 * 8  # one index per pair
+    assert set(found["other"].to_pylist()) == {b"00000"} and found["links"].to_numpy().sum() == 6_000 ** 2
+
+
 def test_arc_archives_become_warc(spark, scratch_dir):
     payloads = [b"same", b"same", b"", b"other\r\n\r\nWARC/1.1\r\n"]
     members = []
