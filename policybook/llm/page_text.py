@@ -8,7 +8,10 @@ whose kept children all stay above a threshold: the lowest density met on the
 path from that element to the body.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
-styles and reader comments are left out before densities are computed.
+styles and reader comments are left out before densities are computed. An
+element that holds the page's <main> or longest <article> stays, whatever its
+name, and on a page without them one that holds most of the text: layouts name
+wrappers after the parts beside the article.
 """
 
 from __future__ import annotations
@@ -26,11 +29,18 @@ from policybook.llm.batches import rows
 #: Elements that are never part of an article, with everything in them.
 LEFT_OUT = frozenset("head script style noscript template title nav footer aside form button select textarea "
                      "iframe object embed svg math canvas audio video dialog menu".split())
-#: Words of a class, id or role that mark an element as something other than the article.
-MARKED_OUT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|header|masthead|footer|"
-    r"cookies?|consent|notice|notification|alert|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|"
-    r"related|recommended|widget|comments?|respond|disqus|complementary|contentinfo|pagination|pager)(?:$|[\s_-])", re.I)
+#: Those of them that may be wrapped around an article all the same; a head without an end tag holds the whole page.
+WRAPPERS = frozenset(["head", "form"])
+#: Parts of a page that are never wrapped around its article, however long they are.
+_APART = r"ads?|advert[^\W_]*|sponsor[^\W_]*|cookies?|consent|comments?|respond|disqus"
+_OTHER = (_APART + r"|promo[^\W_]*|banner|sidebar|side|menu|nav[^\W_]*|breadcrumbs?|header|masthead|footer|notice|notification|alert|popup|modal|"
+          r"subscribe|signup|login|search|share|sharing|social|newsletter|related|recommended|widget|complementary|contentinfo|pagination|pager")
+#: Words that such a name may have besides; any other word makes it the name of something else, like ``has-sidebar``.
+_BESIDES = (r"site|main|primary|secondary|global|top|bottom|left|right|upper|lower|inner|outer|area|box|bar|block|section|container|wrap|"
+            r"wrapper|list|links?|items?|buttons?|icons?|posts|form|body|text|title|slot|unit|\d+")
+#: Whole names (a class, id or role) that mark an element as something other than the article.
+MARKED_OUT = re.compile(rf"(?:(?:{_BESIDES})[_-]+)*(?:{_OTHER})(?:[_-]+(?:{_OTHER}|{_BESIDES}))*", re.I)
+MARKED_APART = re.compile(rf"(?:(?:{_BESIDES})[_-]+)*(?:{_APART})(?:[_-]+(?:{_OTHER}|{_BESIDES}))*", re.I)
 #: Elements that hold text without a block of their own.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
@@ -48,10 +58,10 @@ _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "children", "names", "out", "plain", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, parent: Node | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: Node | None, names: list[str]):
+        self.tag, self.parent, self.names, self.out, self.plain = tag, parent, names, False, 0
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
@@ -59,7 +69,7 @@ class Node:
 
 def parse(page: str) -> tuple[Node, list[Node]]:
     """The page's element tree, forgiving of missing end tags, and its nodes in page order."""
-    root = node = Node("body", None, False)
+    root = node = Node("body", None, [])
     nodes, at = [root], 0
     while found := _TAG.search(page, at):
         if found.start() > at:
@@ -85,7 +95,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                 last = up
             up = up.parent
         node = last.parent if last is not None else node
-        child = Node(tag, node, node.out or tag in LEFT_OUT or _other(tag, attributes, node))
+        child = Node(tag, node, [name for found in _NAMES.findall(attributes) for name in "".join(found).split()] if attributes else [])
         node.children.append(child)
         nodes.append(child)
         if tag in RAW:
@@ -98,15 +108,42 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     return root, nodes
 
 
-def _other(tag: str, attributes: str, parent: Node) -> bool:
+def leave_out(nodes: list[Node]) -> None:
+    """Marks the elements outside the article, each with everything in it."""
+    apart = set()  # comments and teasers are often articles of their own
+    for node in nodes:
+        if node.parent in apart or node.tag in LEFT_OUT and node.tag not in WRAPPERS or any(map(MARKED_APART.fullmatch, node.names)):
+            apart.add(node)
+    for node in reversed(nodes):
+        if node.tag != "a":
+            node.plain = sum(len(c.strip()) if isinstance(c, str) else c.plain * (c not in apart or node in apart) for c in node.children)
+    holders = [n for n in nodes if n.tag == "main" and n.plain]
+    if articles := [n for n in nodes if n.tag == "article" and n.plain and n not in apart]:
+        holders.append(max(articles, key=lambda n: n.plain))
+    around = set()
+    for node in holders:
+        while node is not None and node not in around:
+            around.add(node)
+            node = node.parent
+    for node in nodes[1:]:
+        most = not holders and node not in apart and 2 * node.plain > nodes[0].plain
+        node.out = node.parent.out or _other(node) and not (node in around or most)
+
+
+def _other(node: Node) -> bool:
     """Whether an element is marked as a part of the page outside the article."""
-    if tag == "header":
+    if node.tag in LEFT_OUT:
+        return True
+    if node.tag in ("article", "main"):
+        return False
+    if node.tag != "header" and not any(map(MARKED_OUT.fullmatch, node.names)):
+        return False
+    if node.tag == "header" or "header" in node.names:
+        parent = node.parent
         while parent is not None and parent.tag not in ("article", "main"):
             parent = parent.parent
         return parent is None  # an article's own header holds its headline
-    if not attributes or tag in ("article", "main"):
-        return False
-    return any(MARKED_OUT.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
+    return True
 
 
 def measure(nodes: list[Node]) -> None:
@@ -182,6 +219,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     _, nodes = parse(page)
+    leave_out(nodes)
     measure(nodes)
     return text_of(article(nodes))
 

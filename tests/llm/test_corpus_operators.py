@@ -105,6 +105,19 @@ def test_page_text_keeps_the_article_only(spark):
         [(1, "u", text, len(text)), (2, None, "", 0), (3, "u", "", 0), (4, "u", "a < b", 5), (4, "u", "a < b", 5)])
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div class="no-sidebar"', 'div class="site header-fixed"',
+    'div class="sidebar right"', 'div id="header"', 'form id="page"'])
+@pytest.mark.parametrize("inner", ["main", "article", "div"])
+def test_wrappers_named_after_other_parts_keep_the_article(wrapper, inner):
+    article = ('<div class="post-header"><h1>Headline</h1></div><p>First paragraph of the article, of some length.</p>'
+               '<p>Second paragraph of the article, also of some length.</p>')
+    page = (f'<body><div class="site-header">Site</div><{wrapper}><{inner}>{article}</{inner}><div class="sidebar-primary">More to read</div>'
+            f'</{wrapper.split()[0]}><div id="comments"><article>A reader says this.</article>{"<p>Another reader says more.</p>" * 9}</div></body>')
+    assert page_text.main_text(page) == ("Headline\nFirst paragraph of the article, of some length.\n"
+                                         "Second paragraph of the article, also of some length.")
+
+
 def test_languages_on_held_out_documents(spark, sf001, docs):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     found = queries.document_languages(spark, sf001).join(table.select("doc_id", "lang"), "doc_id").where("held_out").collect()
