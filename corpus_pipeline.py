@@ -38,9 +38,9 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Writes the token files; position, count and checksum of each document, from the files."""
+    """Writes the token files in the order of the mixture; position, count and checksum of each document, from the files."""
     path = new_run_dir(spark, "corpus_tokens")
-    token_files.write_token_files(docs, path, tokenizer_path("byte_bpe_50k.json"), end_id=0)
+    token_files.write_token_files(docs, path, tokenizer_path("byte_bpe_50k.json"), end_id=0, order=token_files.stored_order())
     return queries.token_file_digest(token_files.read_token_files(spark, path))
 
 

@@ -1,7 +1,7 @@
 """Token ids of a corpus in compressed binary files with access by document.
 
-``write_token_files`` encodes documents and writes them in ascending ``doc_id``
-order as shards. A shard is a plain sequence of zstandard frames:
+``write_token_files`` encodes documents and writes them as shards, in ascending
+``doc_id`` order or another one. A shard is a plain sequence of zstandard frames:
 
 * one frame per document, holding its ids as little-endian integers,
   compressed alone against a dictionary that all shards share;
@@ -26,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from policybook.llm.batches import rows
 
@@ -153,14 +153,20 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if data else None
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = None) -> None:
+def stored_order() -> Column:
+    """Sorts the rows of a table read from files as they were written: by file, then by place in it."""
+    return F.struct(F.substring_index(F.input_file_name(), "/", -1).alias("file"), F.input_file_block_start().alias("block"),
+                    F.monotonically_increasing_id().alias("row"))
+
+
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = None, order: Column | None = None) -> None:
     """Encodes every document's whole ``text`` and writes the shards to a new ``path``.
 
     ``end_id`` is appended to each document. A null text counts as empty;
     repeated rows are written as often as they occur; rows without a ``doc_id``
-    come first. Shards hold consecutive ranges of ``doc_id``: their number
-    follows ``spark.sql.shuffle.partitions`` and adaptive coalescing. An empty
-    table gives no shards.
+    come first. Shards hold consecutive ranges of ``doc_id``, or of ``order`` if
+    given: their number follows ``spark.sql.shuffle.partitions`` and adaptive
+    coalescing. An empty table gives no shards.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("_text"))
@@ -189,7 +195,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             yield pa.RecordBatch.from_arrays(
                 [pa.array([INDEX_MAGIC + struct.pack("<I", len(body)) + body], pa.binary())], names=["frame"])
 
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "_text")
+    if order is None:
+        ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "_text")
+    else:
+        placed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("_text"), order.alias("_order"))
+        ordered = placed.repartitionByRange("_order").sortWithinPartitions("_order").select("doc_id", "_text")
     (ordered.mapInArrow(encode, "frame binary").select(F.col("frame").cast("string"))
      .write.option("lineSep", GAP.decode("ascii")).text(f"{path}/shards"))
 

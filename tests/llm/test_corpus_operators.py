@@ -323,6 +323,14 @@ def test_arc_archives_become_warc(spark, scratch_dir):
     assert all(gzip.decompress(bytes(f.content)).startswith(b"WARC/1.1") for f in files)
 
 
+def test_pipeline_writes_tokens_in_the_order_of_the_mixture(spark, scratch_dir):
+    ids = random.Random(3).choices(range(50), k=400)
+    made = spark.createDataFrame([(i, prose(i, 1 + 40 * (n % 100 < i))) for n, i in enumerate(ids)], "doc_id long, text string")
+    made.write.parquet(f"{scratch_dir}/mixture")
+    found = corpus_pipeline.tokenized(spark, spark.read.parquet(f"{scratch_dir}/mixture"), scratch_dir)
+    assert [r.doc_id for r in found.orderBy("start").collect()] == ids
+
+
 def test_pipeline_keeps_columns_and_handles_empty_tables(spark, docs, scratch_dir):
     spark.createDataFrame([(1, prose(2, 40))], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     for table in (docs, docs.limit(0)):
