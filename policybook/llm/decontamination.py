@@ -84,12 +84,15 @@ class ItemIndex:
 
     def matches(self, text: str) -> list[dict]:
         """Best window of each item that the text holds a copy of."""
-        words = list(map(self.vocabulary.get, _WORD.findall(text.lower())))
+        found = _WORD.findall(text.lower())
+        words = list(map(self.vocabulary.get, found))
         starts: dict[int, set[int]] = defaultdict(set)  # item length -> first words of windows to look at
         for width in self.widths:
             for at, run in enumerate(zip(*(words[i:] for i in range(width)))):
                 for length in self.holding.get(run, ()):
                     starts[length].update(range(max(0, at + width - length), min(at, max(0, len(words) - length)) + 1))
+        if starts:  # words that no item has need codes of their own, or a run of them would weigh as one repeated shingle
+            words = [-1 - xxhash.xxh64_intdigest(w) if code is None else code for w, code in zip(found, words)]
         best: dict[int, tuple[float, int]] = {}
         for length, wanted in starts.items():
             for first, last in _runs(sorted(wanted)):

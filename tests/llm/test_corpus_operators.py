@@ -250,6 +250,13 @@ def test_benchmark_passages_are_found(spark, docs, rows):
     assert [m.item_id for m in decontamination.match_benchmark(near, item, ["doc_id"]).first().matches] == [7]
 
 
+def test_benchmark_copies_with_a_foreign_end_are_found():
+    for seed in range(20):
+        words = prose(seed, 200).split()
+        copy = [*words[:-20], *(f"foreign{i}" for i in range(20))]
+        assert decontamination.ItemIndex([(1, " ".join(words))]).matches(" ".join(copy)), seed
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 16))
