@@ -90,3 +90,23 @@ def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.expr("octet_length(spans) div 16").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_run_digest(found: DataFrame) -> DataFrame:
+    """Number of runs of each text, its most repeated run, and digests of all runs and of the text without repeats.
+
+    The most repeated run has the greatest length for its period, compared
+    exactly; ties go to the smallest start, then period.
+    """
+    by_repeats = F.array_sort("runs", lambda a, b: F.when(a["length"] * b["period"] > b["length"] * a["period"], -1)
+                              .when(a["length"] * b["period"] < b["length"] * a["period"], 1)
+                              .when(a["start"] != b["start"], F.signum(a["start"] - b["start"]).cast("int"))
+                              .otherwise(F.signum(a["period"] - b["period"]).cast("int")))
+    lines = F.transform(F.array_sort(F.transform("runs", lambda r: F.struct(r["start"], r["period"], r["length"]))),
+                        lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    most = F.get(by_repeats, F.lit(0))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), most["start"].alias("start"), most["length"].alias("length"),
+        most["period"].alias("period"), F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
