@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from policybook.llm import decontamination, languages, mixing, near_duplicates, page_text, repeated_bytes, token_counts, token_files, vector_links
+from policybook.llm import decontamination, languages, mixing, near_duplicates, page_text, repeated_bytes, text_scores, token_counts, token_files, vector_links
 from policybook.llm.batches import tokenizer_path
 from policybook.plans.storage import new_run_dir
 
@@ -110,3 +110,14 @@ def periodic_run_digest(found: DataFrame) -> DataFrame:
         most["period"].alias("period"), F.expr("1000 * length div period").alias("exponent_milli"),
         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def document_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a model of the corpus.
+
+    A seventh of the documents, chosen by a checksum of their key, is held out:
+    the model does not count their words.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return text_scores.score_texts(docs.select("doc_id", "text", unseen.alias("held_out")), ~F.col("held_out"), keep=("doc_id", "held_out"))
