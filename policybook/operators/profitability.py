@@ -168,3 +168,27 @@ def profit_ranked(policies: DataFrame, claims: DataFrame, by: Sequence[str]) ->
     out = profit(policies, claims, by, "book")
     rank = Window.orderBy(F.col("profit").desc())
     return out.withColumn("profit_rank", F.rank().over(rank)).orderBy("profit_rank", *by)
+
+
+def loss_ratio_subtotals(policies: DataFrame, claims: DataFrame,
+                         by: Sequence[str] = ("vehicle_class", "policy_tenure", "sales_channel"),
+                         flags: Sequence[str] = ("by_class", "by_tenure", "by_channel")) -> DataFrame:
+    """Book-basis loss ratio for every subset of ``by``, from the finest grouping to the grand total.
+
+    ``flags`` tell which columns a row is grouped by, so a group of nulls differs from
+    a subtotal. All groupings come from one pass over the policies. An empty book has
+    its grand total only.
+    """
+    per_policy = policies_with_claim_cost(policies, claims, [*by, "premium"]).select(
+        *by, "premium", "claim_cost", F.lit(1).alias("policies"))
+    # A row that counts nothing, so that there is always a grand total.
+    nothing = policies.sparkSession.range(1).select(
+        *[F.lit(None).cast(policies.schema[c].dataType).alias(c) for c in by],
+        F.lit(0).cast(MONEY).alias("premium"), F.lit(0).alias("claim_cost"), F.lit(0).alias("policies"))
+    grouped = per_policy.unionByName(nothing).cube(*by).agg(
+        *[(F.grouping(c) == 0).alias(flag) for c, flag in zip(by, flags)],
+        F.sum("policies").alias("policies"), money_sum("premium").alias("total_premium"), money_sum("claim_cost").alias("total_claim_cost"))
+    is_total = ~F.greatest(*flags)
+    return (grouped.filter((F.col("policies") > 0) | is_total)
+            .select(*flags, *by, "policies", "total_premium", "total_claim_cost", ratio("total_claim_cost", "total_premium").alias("loss_ratio"))
+            .orderBy(*flags, *by))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from policybook.functions.columns import KEY
 from policybook.operators import (
     actuarial, approximate, changes, claims as claim_ops, customers, development, exposure, preparation, premium,
-    profitability, quality, renewals, scenarios, scoring,
+    profitability, quality, renewals, risk, scenarios, scoring,
 )
 from policybook.sources import raw
 from policybook.sources.curated import curate_claims, curate_policies, superseded_claim_revisions, valid_policies
@@ -569,3 +569,30 @@ def claim_frequency_severity_by_class(spark: SparkSession, data_dir: str, as_of:
 def chain_ladder_reserve(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Reserve for claims not yet reported, per sale cohort, by the chain-ladder method."""
     return actuarial.chain_ladder_reserve(*_pc(spark, data_dir), as_of)
+
+
+# Risk ------------------------------------------------------------------------
+
+def loss_ratio_all_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss ratio by segment, tenure and channel with every subtotal and the grand total."""
+    return profitability.loss_ratio_subtotals(*_pc(spark, data_dir))
+
+
+def claim_terms_at_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim with the policy terms in force on the day of loss, and whether they covered it."""
+    return changes.claim_terms_at_loss(changes.applied_versions(*_book_and_changes(spark, data_dir)), claim_table(spark, data_dir))
+
+
+def time_to_first_claim(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Share of policies still without a claim by day of cover, per tenure."""
+    return risk.time_to_first_claim(*_pc(spark, data_dir), as_of)
+
+
+def worst_seven_days_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven consecutive days with the largest claim cost in each year."""
+    return risk.worst_days_by_year(claim_table(spark, data_dir))
+
+
+def simulate_claim_cost_distribution(spark: SparkSession, data_dir: str, trials: int = 2000, seed: int = SEED) -> DataFrame:
+    """Claim cost and loss ratio that a like book exceeds by chance, at several probabilities."""
+    return risk.simulate_claim_cost(*_pc(spark, data_dir), trials, seed)

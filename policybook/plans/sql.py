@@ -590,3 +590,59 @@ SELECT BK.policies, BK.total_premium, CT.total_claim_cost,
        CR.loss_ratio AS loss_ratio_claim_rows, UN.unclaimed_policies, UN.potential_liability,
        EA.earned_premium_coverage
 FROM BK, CT, CR, UN, EA"""
+
+MONTH_END_CLOSE_SQL = f"""WITH VP AS ({POLICY_BOOK_SQL.split('QUALIFY')[0]}),
+A AS (
+  SELECT 'p' AS kind, loaded_at AS arrived, premium - coalesce(before, 0) AS amount, before IS NULL AS is_new
+  FROM (SELECT *, lag(premium) OVER (PARTITION BY {KEY} ORDER BY loaded_at) AS before FROM (SELECT DISTINCT * FROM VP)) AS p
+  UNION ALL
+  SELECT 'c', reported_at, claim_amount - coalesce(before, 0), before IS NULL
+  FROM (SELECT *, CASE WHEN claim_ref IS NOT NULL THEN lag(claim_amount) OVER (PARTITION BY claim_ref ORDER BY reported_at) END AS before
+        FROM (SELECT DISTINCT * FROM claims WHERE claim_amount IS NOT NULL)) AS c),
+L AS (
+  SELECT CAST(date_trunc('month', arrived AT TIME ZONE 'UTC') AS DATE) AS month,
+         count(*) FILTER (kind = 'p' AND is_new) AS new_policies,
+         {_money("coalesce(sum(amount) FILTER (kind = 'p' AND is_new), 0)")} AS new_premium,
+         {_money("coalesce(sum(amount) FILTER (kind = 'p' AND NOT is_new), 0)")} AS premium_corrections,
+         count(*) FILTER (kind = 'c' AND is_new) AS new_claims,
+         {_money("coalesce(sum(amount) FILTER (kind = 'c' AND is_new), 0)")} AS new_claim_cost,
+         {_money("coalesce(sum(amount) FILTER (kind = 'c' AND NOT is_new), 0)")} AS claim_corrections
+  FROM A GROUP BY 1)
+SELECT *, {_ratio('sum(new_claim_cost + claim_corrections) OVER (ORDER BY month)',
+                  'sum(new_premium + premium_corrections) OVER (ORDER BY month)')} AS loss_ratio_to_date
+FROM L"""
+
+LOSS_RATIO_ALL_SUBTOTALS_SQL = f"""{WITH_BOOK}
+SELECT grouping(vehicle_class) = 0 AS by_class, grouping(policy_tenure) = 0 AS by_tenure, grouping(sales_channel) = 0 AS by_channel,
+       vehicle_class, policy_tenure, sales_channel, count(*) AS policies, {_money('coalesce(sum(premium), 0)')} AS total_premium,
+       {_money('coalesce(sum(claim_cost), 0)')} AS total_claim_cost, {_ratio('sum(claim_cost)', 'sum(premium)')} AS loss_ratio
+FROM B GROUP BY CUBE (vehicle_class, policy_tenure, sales_channel)"""
+
+CLAIM_TERMS_AT_LOSS_SQL = f"""{WITH_VERSIONS},
+S AS (SELECT {KEY}, start_date FROM V WHERE is_current)
+SELECT claim_ref, C.customer_id, C.vehicle_id, claim_date, claim_amount, v.version, v.policy_tenure, v.premium, S.start_date, v.end_date,
+       CASE WHEN v.version IS NOT NULL AND S.start_date IS NOT NULL AND v.end_date IS NOT NULL
+            THEN S.start_date <= claim_date AND claim_date < v.end_date END AS covered
+FROM C JOIN S USING ({KEY})
+LEFT JOIN V AS v ON v.customer_id = C.customer_id AND v.vehicle_id = C.vehicle_id
+  AND v.valid_from <= CAST(claim_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC'
+  AND (v.valid_to IS NULL OR v.valid_to > CAST(claim_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC')"""
+
+TIME_TO_FIRST_CLAIM_SQL = f"""{CURATED},
+O AS (SELECT {KEY}, policy_tenure, start_date, date_diff('day', start_date, least(end_date, {AS_OF})) AS days FROM P),
+F AS (SELECT O.*, (SELECT min(date_diff('day', O.start_date, claim_date)) FROM C
+                   WHERE C.customer_id = O.customer_id AND C.vehicle_id = O.vehicle_id
+                     AND claim_date >= O.start_date AND date_diff('day', O.start_date, claim_date) < O.days) AS claimed
+      FROM O WHERE days >= 1),
+D AS (SELECT policy_tenure, claimed AS day, count(*) AS first_claims FROM F WHERE claimed IS NOT NULL GROUP BY ALL),
+R AS (SELECT D.policy_tenure, D.day, D.first_claims, count(*) AS at_risk
+      FROM D JOIN F ON F.policy_tenure = D.policy_tenure AND F.days > D.day AND coalesce(F.claimed, F.days) >= D.day GROUP BY ALL)
+SELECT policy_tenure, CAST(day AS INTEGER) AS day, at_risk, first_claims,
+       product(1 - first_claims / at_risk) OVER (PARTITION BY policy_tenure ORDER BY day) AS share_without_claim
+FROM R"""
+
+WORST_SEVEN_DAYS_BY_YEAR_SQL = f"""{CURATED},
+W AS (SELECT d.claim_date AS first_day, count(*) AS claims, {_money('sum(C.claim_amount)')} AS total_claim_cost
+      FROM (SELECT DISTINCT claim_date FROM C) AS d JOIN C ON C.claim_date BETWEEN d.claim_date AND d.claim_date + 6 GROUP BY 1)
+SELECT CAST(year(first_day) AS INTEGER) AS claim_year, first_day, claims, total_claim_cost FROM W
+QUALIFY row_number() OVER (PARTITION BY year(first_day) ORDER BY total_claim_cost DESC, first_day) = 1"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,3 +57,13 @@ def write_bucketed_table(df: DataFrame, path: str, name: str, keys: list[str], b
     (df.write.mode("errorifexists").option("path", path)
      .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name))
     return df.sparkSession.table(name)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

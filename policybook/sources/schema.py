@@ -32,7 +32,7 @@ CLAIM_TYPES = {
 }
 
 
-def _adapt(df: DataFrame, types: Mapping[str, str], columns: Mapping[str, str | Column] | None) -> DataFrame:
+def _adapt(df: DataFrame, types: Mapping[str, str], columns: Mapping[str, str | Column] | None, strict: bool = True) -> DataFrame:
     mapping = dict(columns or {})
     missing = {source for source in mapping.values() if isinstance(source, str) and source not in df.columns}
     if unknown := sorted(missing | (mapping.keys() - types.keys())):
@@ -46,21 +46,22 @@ def _adapt(df: DataFrame, types: Mapping[str, str], columns: Mapping[str, str |
             else:
                 continue
         expr = F.col(source) if isinstance(source, str) else source
-        out.append(expr.cast(type_).alias(name))
+        out.append((expr.cast(type_) if strict else expr.try_cast(type_)).alias(name))
     return df.select(*out)
 
 
-def as_policies(df: DataFrame, columns: Mapping[str, str | Column] | None = None) -> DataFrame:
+def as_policies(df: DataFrame, columns: Mapping[str, str | Column] | None = None, strict: bool = True) -> DataFrame:
     """Renames and casts ``df`` to the policy columns.
 
     ``columns`` maps a policy column to a source column name or expression.
     Columns the table lacks are left out, except ``vehicle_id``, which
     defaults to the customer id (one vehicle per customer). A mapping that
-    names an unknown column is an error.
+    names an unknown column is an error. A value that doesn't fit its column's type
+    is an error too, or null if not ``strict``.
     """
-    return _adapt(df, POLICY_TYPES, columns)
+    return _adapt(df, POLICY_TYPES, columns, strict)
 
 
-def as_claims(df: DataFrame, columns: Mapping[str, str | Column] | None = None) -> DataFrame:
+def as_claims(df: DataFrame, columns: Mapping[str, str | Column] | None = None, strict: bool = True) -> DataFrame:
     """Renames and casts ``df`` to the claim columns, as ``as_policies`` does."""
-    return _adapt(df, CLAIM_TYPES, columns)
+    return _adapt(df, CLAIM_TYPES, columns, strict)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from policybook.plans import jobs, reports, sql
+from policybook.plans import closing, jobs, reports, sql
 
 CASES = [
     (reports.loss_ratio_by_tenure_claim_rows, sql.LOSS_RATIO_BY_TENURE_CLAIM_ROWS_SQL),
@@ -90,6 +90,10 @@ CASES = [
     (reports.earned_exposure_by_month, sql.EARNED_EXPOSURE_BY_MONTH_SQL),
     (reports.claim_frequency_severity_by_class, sql.CLAIM_FREQUENCY_SEVERITY_BY_CLASS_SQL),
     (reports.chain_ladder_reserve, sql.CHAIN_LADDER_RESERVE_SQL),
+    (reports.loss_ratio_all_subtotals, sql.LOSS_RATIO_ALL_SUBTOTALS_SQL),
+    (reports.claim_terms_at_loss, sql.CLAIM_TERMS_AT_LOSS_SQL),
+    (reports.time_to_first_claim, sql.TIME_TO_FIRST_CLAIM_SQL),
+    (reports.worst_seven_days_by_year, sql.WORST_SEVEN_DAYS_BY_YEAR_SQL),
 ]
 
 JOB_CASES = [
@@ -98,6 +102,7 @@ JOB_CASES = [
     (jobs.merge_policy_changes, sql.MERGE_POLICY_CHANGES_SQL),
     (jobs.policy_history_versions, sql.POLICY_HISTORY_VERSIONS_SQL),
     (jobs.portfolio_kpis, sql.PORTFOLIO_KPIS_SQL),
+    (closing.month_end_close, sql.MONTH_END_CLOSE_SQL),
 ]
 
 
