@@ -17,6 +17,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,7 +32,9 @@ ARC_FIELDS = {
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_CONVERTED = "rank long, place string, uri string, date string, digest string, size long, id string, http binary, response binary"
+#: What decides which of equal payloads is kept, and what is shuffled of each record.
+_DECIDING = "rank long, place string, uri string, date string, digest string, size long, id string"
+_CONVERTED = "place string, digest string, size long, response binary"
 _WARC = ("record_id string, record_type string, target_uri string, date string, payload_digest string, "
          "payload_bytes long, refers_to string, http_headers string, payload binary")
 
@@ -49,6 +52,14 @@ def write_members(members: DataFrame, path: str) -> None:
      .option("encoding", "ISO-8859-1").option("lineSep", empty).text(path))
 
 
+def _opened(content: pa.BinaryScalar) -> io.BufferedIOBase:
+    """An archive's records, whether it is compressed or not."""
+    data = io.BytesIO(content.as_buffer())
+    packed = data.read(2) == b"\x1f\x8b"
+    data.seek(0)
+    return io.BufferedReader(gzip.GzipFile(fileobj=data) if packed else data)
+
+
 def digest(data: bytes) -> str:
     """Base32 SHA-1, as web archives label payloads."""
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -61,10 +72,15 @@ def arc_records(archive: io.BufferedIOBase) -> Iterator[tuple[int, dict[str, str
         return
     about = archive.read(int(first.split()[-1]))
     fields = ARC_FIELDS[about.split(b" ", 1)[0].decode()]
+    # Addresses and types can hold spaces; the date between them can't.
+    line_of = re.compile(" ".join({"url": "(.*)", "date": r"(\d+)", "type": "(.*)", "length": r"(\d+)"}.get(f, r"(\S*)") for f in fields))
     number = 0
     while line := archive.readline():
         if line.strip():
-            header = dict(zip(fields, line.decode("utf-8", "replace").rstrip("\r\n").split(" ")))
+            parsed = line_of.fullmatch(line.decode("utf-8", "replace").rstrip("\r\n"))
+            if not parsed:
+                raise ValueError(f"record {number} has no header line of this archive's version")
+            header = dict(zip(fields, parsed.groups()))
             block = archive.read(int(header["length"]))
             if len(block) != int(header["length"]):
                 raise ValueError(f"record {number} ends before its declared length")
@@ -111,28 +127,29 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank_header:
 
     Of records with equal payloads of ``least_bytes`` or more, one is kept as
     the response: that with the largest integer in the HTTP header
-    ``rank_header``, ties and missing numbers by place in the archives. The
+    ``rank_header``, ties and missing numbers by place in the archives. All files are
+    read, compressed or not, whatever their names. The
     others become revisits. Empty payloads count as equal to each other. An
     empty folder of archives gives no WARC records.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(arc_path).select("path", "content")
+    files = spark.read.format("binaryFile").load(arc_path).select("path", "content")
 
     def read(with_records: bool):
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    name, found, held = path.rsplit("/", 1)[-1], [], 0
-                    for number, header, block in arc_records(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content.as_buffer())))):
+                    found, held = [], 0
+                    for number, header, block in arc_records(_opened(content)):
                         head, payload = _http(block)
                         value = _header(head, rank_header) if rank_header else None
-                        place, date, labelled = f"{name}:{number:012d}", _iso(header["date"]), digest(payload)
+                        place, date, labelled = f"{path}:{number:012d}", _iso(header["date"]), digest(payload)
                         identifier = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{place} {header['url']} {date} {labelled}"))
                         row = {"rank": int(value) if value else None, "place": place, "uri": header["url"],
                                "date": date, "digest": labelled, "size": len(payload), "id": identifier}
                         if with_records:
                             headers = _capture(header["url"], date, labelled, len(payload), identifier)
                             headers |= {"WARC-IP-Address": header["ip"], "WARC-Block-Digest": f"sha1:{digest(block)}"}
-                            row |= {"http": head, "response": gzip_member(_warc("response", headers, block))}
+                            row["response"] = gzip_member(_warc("response", headers, block))
                         found.append(row)
                         held += len(block)
                         if held > 4_000_000:
@@ -140,7 +157,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank_header:
                             found, held = [], 0
                     yield pa.RecordBatch.from_pylist(found, schema)
 
-        columns = [c for c in _CONVERTED.split(", ") if with_records or c.split()[0] not in ("http", "response")]
+        columns = (_CONVERTED if with_records else _DECIDING).split(", ")
         kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
         schema = pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in columns])
         return files.mapInArrow(convert, ", ".join(columns))
@@ -162,10 +179,12 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank_header:
                 if r["original"] is None or r["original"] == r["place"]:
                     out.append(r["response"])
                     continue
-                headers = _capture(r["uri"], r["date"], r["digest"], r["size"], r["id"]) | {
+                head, _, block = gzip.decompress(r["response"]).partition(b"\r\n\r\n")
+                uri, date, identifier = (_header(head, f"WARC-{name}") for name in ("Target-URI", "Date", "Record-ID"))
+                headers = _capture(uri, date, r["digest"], r["size"], identifier[len("<urn:uuid:"):-1]) | {
                     "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:uuid:{r['original_id']}>",
                     "WARC-Refers-To-Target-URI": r["original_uri"], "WARC-Refers-To-Date": r["original_date"]}
-                out.append(gzip_member(_warc("revisit", headers, r["http"])))
+                out.append(gzip_member(_warc("revisit", headers, _http(block)[0])))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["member"])
 
     joined = records.join(kept, (records["digest"] == kept["digest"]) & (records["size"] >= least_bytes), "left").drop(kept["digest"])
@@ -179,14 +198,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     revisit too; its ``payload`` is null and ``refers_to`` names the response's
     ``record_id``. A response whose payload differs from its digest is an error.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("content")
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     schema = pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in _WARC.split(", ")])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                archive = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content.as_buffer())))
+                archive = _opened(content)
                 found, held = [], 0
                 while line := archive.readline():
                     if not line.strip():

@@ -24,15 +24,15 @@ listed once a chunk, so no key is hot.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from policybook.llm.batches import rows
+from policybook.llm.batches import grouped, rows
 from policybook.plans.storage import new_run_dir, write_table
 
 #: Words of the longest n-gram. Each word more adds about as much to what is shuffled.
@@ -40,23 +40,27 @@ ORDER = 2
 #: Weight of the shorter context, in occurrences.
 PRIOR = 100.0
 #: Text bytes of a chunk, and of the corpus for each part of the hash range.
-CHUNK_BYTES = 6_000_000
-PART_BYTES = 32_000_000
+CHUNK_BYTES = 3_000_000
+PART_BYTES = 12_000_000
 
 #: Stands for the end of a text; no word holds a space.
-END = b" "
+END = " "
 
 
 class Tokens:
     """The words of some texts, one text after another, each closed by ``END``."""
 
-    def __init__(self, texts: list[str | None], order: int):
-        words = [(text or "").encode().lower().split() for text in texts]  # bytes: ASCII letters and white space only
-        self.counts = np.array([len(w) + 1 for w in words], np.int64)
-        listed = pa.array(chain.from_iterable((*w, END) for w in words), pa.binary()).dictionary_encode()
-        self.words = listed.indices.to_numpy().astype(np.int64)
+    def __init__(self, texts: pa.StringArray, order: int):
+        listed = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        whole = listed.flatten()
+        filled = pc.not_equal(whole, "")  # white space at the edges of a text leaves empty words
+        of_text = listed.value_lengths().to_numpy()
+        words = np.bincount(np.repeat(np.arange(len(texts)), of_text), filled.to_numpy(zero_copy_only=False), len(texts)).astype(np.int64)
+        coded = whole.filter(filled).dictionary_encode()
+        self.counts = words + 1
+        self.words = np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(words), len(coded.dictionary))
         self.starts = np.cumsum(self.counts) - self.counts
-        single = np.array([xxhash.xxh3_64_intdigest(w) for w in listed.dictionary.to_pylist()], np.uint64)[self.words]
+        single = np.array([xxhash.xxh3_64_intdigest(w) for w in (*coded.dictionary.to_pylist(), END)], np.uint64)[self.words]
         before = np.arange(len(self.words)) - np.repeat(self.starts, self.counts)
         hashes, at, longer = [single], [np.arange(len(self.words))], single
         for n in range(2, order + 1):
@@ -105,10 +109,9 @@ class Automaton:
             chance[mine] = (totals[mine] + PRIOR * chance[shorter[mine]]) / (totals[context[mine]] + PRIOR)
         seen = np.flatnonzero((totals > 0) | (n == 1))
         self.arcs = dict(zip((context[seen] * self.wide + self.word_of[seen]).tolist(), seen.tolist()))
-        self.logs = np.log10(chance).tolist()
-        self.failed = np.log10(PRIOR / (totals + PRIOR)).tolist()
-        self.shorter = shorter.tolist()
-        self.next = np.where(n < tokens.order, np.arange(len(grams)), shorter).tolist()
+        # A view of an array gives plain numbers, without an object for each at rest.
+        self.logs, self.failed = memoryview(np.log10(chance)), memoryview(np.log10(PRIOR / (totals + PRIOR)))
+        self.shorter, self.next = memoryview(shorter), memoryview(np.where(n < tokens.order, np.arange(len(grams)), shorter))
         self.known = np.zeros(self.wide, bool)
         self.base = np.zeros(self.wide)
         single = n == 1
@@ -162,22 +165,23 @@ def _trained(docs: pa.RecordBatch, tokens: Tokens) -> np.ndarray:
     return np.repeat(trains, tokens.counts)[tokens.at]
 
 
-def _corpus_totals(listed: pa.Table) -> pa.Table:
+def _corpus_totals(listed: pa.Table) -> pa.RecordBatch:
     """Adds up the counts of one part of the hash range and gives each chunk those of its own n-grams."""
     grams = [np.cumsum(_unpacked(g, np.uint64), dtype=np.uint64) for g in listed["grams"].to_pylist()]
     counts = np.concatenate([_unpacked(c, np.int32) for c in listed["counts"].to_pylist()])
     together = np.concatenate(grams)
     order = np.argsort(together)
-    new = np.r_[True, together[order][1:] != together[order][:-1]]
+    together = together[order]
+    new = np.r_[True, together[1:] != together[:-1]]
     sums = np.add.reduceat(counts[order].astype(np.int64), np.flatnonzero(new))
+    words = (together[new] & np.uint64(7)) == 1
     totals = np.empty(len(order), np.int64)
-    totals[order] = sums[np.cumsum(new) - 1]
-    words = (together[order][new] & np.uint64(7)) == 1
+    totals[order] = np.repeat(sums, np.diff(np.r_[np.flatnonzero(new), len(order)]))
     ends = np.cumsum([len(g) for g in grams])
     rest = np.zeros(len(grams) - 1, np.int64)
-    return pa.table({
-        "chunk": listed["chunk"], "part": listed["part"],
-        "totals": pa.array([_packed(t) for t in np.split(totals, ends[:-1])], pa.binary()),
+    return pa.RecordBatch.from_pydict({
+        "chunk": listed["chunk"].combine_chunks(), "part": listed["part"].combine_chunks(),
+        "data": pa.array([_packed(t) for t in np.split(totals, ends[:-1])], pa.binary()),
         "tokens": np.r_[sums[words].sum(), rest], "words": np.r_[np.count_nonzero(sums[words]), rest]})
 
 
@@ -201,7 +205,7 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text", keep: tuple
         for batch in batches:
             for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 batch_docs = _documents(data.as_py())
-                tokens = Tokens(batch_docs.column(batch_docs.num_columns - 1).to_pylist(), order)
+                tokens = Tokens(batch_docs.column(batch_docs.num_columns - 1), order)
                 grams, by_gram, first = tokens.grams()
                 counts = np.add.reduceat(_trained(batch_docs, tokens)[by_gram].astype(int), first).astype(np.int32)
                 cuts = np.searchsorted(grams, bounds)
@@ -209,25 +213,28 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text", keep: tuple
                          for part, (g, c) in enumerate(zip(np.split(grams, cuts), np.split(counts, cuts))) if len(g)]
                 parts, packed_grams, packed_counts = zip(*found)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk] * len(found)), pa.array(parts, pa.int32()), pa.array(packed_grams), pa.array(packed_counts)],
-                    names=["chunk", "part", "grams", "counts"])
+                    [pa.array(parts, pa.int32()), pa.array([chunk] * len(found)), pa.array(packed_grams), pa.array(packed_counts)],
+                    names=["part", "chunk", "grams", "counts"])
 
-    grams = packed.select("chunk", "docs").mapInArrow(listed, "chunk long, part int, grams binary, counts binary")
-    totals = write_table(grams.groupBy("part").applyInArrow(
-        _corpus_totals, "chunk long, part int, totals binary, tokens long, words long"), f"{folder}/totals")
+    grams = packed.select("chunk", "docs").mapInArrow(listed, "part int, chunk long, grams binary, counts binary")
+    totals = write_table(grams.repartition(n_parts, "part").sortWithinPartitions("part").mapInArrow(
+        lambda batches: map(_corpus_totals, grouped(batches)), "chunk long, part int, data binary, tokens long, words long"), f"{folder}/totals")
     n_tokens, n_words = (n or 0 for n in totals.agg(F.sum("tokens"), F.sum("words")).first())
     schema = docs.select(*keep, *(F.lit(0).cast("long").alias(n) for n in ("n_tokens", "n_known", "train_tokens")),
                          *(F.lit(0.0).alias(n) for n in ("base_score", "score"))).schema
 
-    def scored(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        batch_docs = _documents(chunk["docs"][0].as_py())
-        tokens = Tokens(batch_docs.column(batch_docs.num_columns - 1).to_pylist(), order)
-        answered = answers.sort_by("part")["totals"].to_pylist()
-        model = Automaton(tokens, np.concatenate([_unpacked(t, np.int64) for t in answered]), n_tokens, n_words)
-        scores = [model.score(tokens.words[start:start + n].tolist()) for start, n in zip(tokens.starts, tokens.counts)]
-        known = np.add.reduceat(model.known[tokens.words].astype(np.int64), tokens.starts)
-        base = np.add.reduceat(model.base[tokens.words], tokens.starts)
-        return pa.Table.from_arrays([*batch_docs.columns[:-2], pa.array(tokens.counts), pa.array(known),
-                                     pa.array(np.full(len(known), n_tokens)), pa.array(base), pa.array(scores, pa.float64())], names=schema.names)
-
-    return packed.select("chunk", "docs").groupBy("chunk").cogroup(totals.select("chunk", "part", "totals").groupBy("chunk")).applyInArrow(scored, schema)
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in grouped(batches):
+            data, *answered = chunk.sort_by("part")["data"].to_pylist()
+            batch_docs = _documents(data)
+            tokens = Tokens(batch_docs.column(batch_docs.num_columns - 1), order)
+            model = Automaton(tokens, np.concatenate([_unpacked(t, np.int64) for t in answered]), n_tokens, n_words)
+            scores = [model.score(tokens.words[start:start + n].tolist()) for start, n in zip(tokens.starts, tokens.counts)]
+            known = np.add.reduceat(model.known[tokens.words].astype(np.int64), tokens.starts)
+            base = np.add.reduceat(model.base[tokens.words], tokens.starts)
+            yield pa.RecordBatch.from_arrays([*batch_docs.columns[:-2], pa.array(tokens.counts), pa.array(known),
+                                              pa.array(np.full(len(known), n_tokens)), pa.array(base), pa.array(scores, pa.float64())], names=schema.names)
+
+    # A chunk's documents come before the answers to it.
+    together = packed.select("chunk", F.lit(-1).alias("part"), F.col("docs").alias("data")).union(totals.select("chunk", "part", "data"))
+    return together.repartition(n_parts, "chunk").sortWithinPartitions("chunk").mapInArrow(scored, schema)

@@ -16,6 +16,7 @@ reader that wants one short document reads the index and that frame only.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import re
 import struct
@@ -41,6 +42,8 @@ DICTIONARY_BYTES = 65_536
 #: Words a worker keeps encoded, and the longest word kept.
 CACHED_WORDS = 400_000
 CACHED_CHARS = 64
+#: Words given to the tokenizer together, as it holds much more for a word than its ids.
+WORDS_AT_ONCE = 50_000
 
 #: A space that other white space or the end follows: the tokenizer may merge across it.
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
@@ -103,14 +106,15 @@ class WordEncoder:
         known = self.cache
         new = [w for w in words if w not in known]
         fresh: dict[str, bytes] = {}
-        if new:
-            found = self.tokenizer.encode_batch_fast([" " + " ".join(new)], add_special_tokens=False)[0]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at:at + WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0]
             ids = np.array(found.ids, self.dtype)
             packed = ids.tobytes()
             cuts = (np.flatnonzero(self.starts[ids]) * self.width).tolist() + [len(packed)]
-            if len(cuts) != len(new) + 1:
+            if len(cuts) != len(some) + 1:
                 raise ValueError("the tokenizer does not split texts before single spaces")
-            fresh = dict(zip(new, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
+            fresh.update(zip(some, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
         out = [fresh[w] if w in fresh else known[w] for w in words]
         room = CACHED_WORDS - len(known)
         known.update((w, fresh[w]) for w in new[:max(0, room)] if len(w) <= CACHED_CHARS)
@@ -127,6 +131,13 @@ def word_encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
+def release_encoders() -> None:
+    """Frees a worker's encoders once all files are written, as workers live on in later stages."""
+    _encoders.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def train_dictionary(texts: DataFrame, tokenizer_path: str, end_id: int | None) -> bytes:
     """A zstandard dictionary trained on the serialized ids of sampled documents.
 
@@ -243,6 +254,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"shard": [number], "total": [int(index["n_tokens"].sum())]})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         decompress = zstandard.ZstdDecompressor(dict_data=_dictionary(shared.value)).decompress
         for batch in batches:
             for content in batch.column(0):

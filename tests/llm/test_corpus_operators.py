@@ -347,3 +347,26 @@ def test_pipeline_keeps_columns_and_handles_empty_tables(spark, docs, scratch_di
             table = made.checkpoint()
         last = corpus_pipeline.STAGES[-1][1](spark, table, scratch_dir)
         assert last.count() == table.count()
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark, rows, scratch_dir):
+    names = ["_score", "_text", "_language", "_b", "_s", "_block", "_size", "_text_key", "_taken", "a.b"]
+    spark.createDataFrame([(1, prose(2, 40))], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    made = spark.createDataFrame([(*r[:4], *names) for r in rows if r[0] is not None and r[1]], ["doc_id", "text", "lang", "source", *names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, made, scratch_dir).collect()
+        assert kept and kept[0].__fields__ == made.columns and all(r[4:] == tuple(names) for r in kept)
+
+
+def test_archives_of_any_name_and_with_spaces_in_their_headers(spark, scratch_dir):
+    """A plain and a compressed file, as other tools name them."""
+    about = b"1 0 made-up\nURL IP-address Archive-date Content-type Archive-length\n\n"
+    first = b"filedesc://a.arc 0.0.0.0 20240101000000 text/plain %d\n" % len(about) + about
+    page = b"HTTP/1.1 200 OK\r\n\r\nsame"
+    record = b"http://a.example/a page 192.0.2.1 20200102030405 text/html; charset=utf-8 %d\n" % len(page) + page + b"\n"
+    with open(f"{scratch_dir}/IA-001.arc.gz", "wb") as packed, open(f"{scratch_dir}/IA-002.arc", "wb") as plain:
+        packed.write(gzip.compress(first) + gzip.compress(record))
+        plain.write(first + record)
+    archives.convert_arc(spark, f"{scratch_dir}/*", f"{scratch_dir}/out/warc")
+    found = {r.record_type: r for r in archives.read_warc(spark, f"{scratch_dir}/out/warc").collect()}
+    assert found["response"].target_uri == "http://a.example/a page" and found["revisit"].refers_to == found["response"].record_id
