@@ -8,6 +8,8 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from policybook.llm import decontamination, languages, mixing, near_duplicates, queries, token_files
@@ -15,26 +17,45 @@ from policybook.llm.batches import tokenizer_path
 from policybook.plans.storage import new_run_dir, write_table
 
 
+#: Columns that the stages work on.
+KNOWN = ("doc_id", "text", "lang", "source")
+
+
+def _set_apart(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Applies a stage with all other columns packed into one, so that none clashes with the stage's own."""
+    others = [c for c in docs.columns if c not in KNOWN]
+    known = [c for c in docs.columns if c in KNOWN]
+    if not others:
+        return stage(docs)
+    done = stage(docs.select(*known, F.struct(*(F.col(f"`{c}`") for c in others)).alias("other_columns")))
+    return done.select(*(F.col(c) if c in KNOWN else F.col(f"other_columns.`{c}`") for c in docs.columns))
+
+
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in which a language can be identified; texts that are null or have no letter go."""
     filters = languages.fit_languages(docs.where(~F.coalesce(queries.held_out(), F.lit(False))).select("doc_id", "text", "lang"))
-    named = languages.identify_languages(docs, filters, keep=tuple(docs.columns), into=("_language", "_score"))
-    return named.where(F.col("_language") != languages.UNKNOWN).select(*docs.columns)
+
+    def named(rows: DataFrame) -> DataFrame:
+        found = languages.identify_languages(rows, filters, keep=tuple(rows.columns), into=("_language", "_score"))
+        return found.where(F.col("_language") != languages.UNKNOWN).select(*rows.columns)
+
+    return _set_apart(docs, named)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return _set_apart(docs, near_duplicates.drop_near_duplicates)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no copy of a benchmark item."""
-    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return _set_apart(docs, lambda rows: decontamination.drop_contaminated(rows, benchmark))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources reach their target weights."""
-    return mixing.mix(docs)
+    return _set_apart(docs, mixing.mix)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
