@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policybook.functions.columns import KEY, MONEY_SUM, money_sum, ratio
-from policybook.operators import changes, claims as claim_ops, premium, profitability
+from policybook.operators import claims as claim_ops, premium, profitability
 from policybook.operators.profitability import claim_cost_by_key
+from policybook.plans import upkeep
+from policybook.plans.appended import AppendedTables
 from policybook.plans.storage import new_run_dir, write_bucketed_table, write_table
 from policybook.sources import raw
 from policybook.sources.curated import (
@@ -65,32 +67,33 @@ def ingest_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _bucketed(spark, curate_claims(source), run, "claims", buckets)
 
 
-def merge_policy_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         buckets: int | None = None) -> DataFrame:
-    """Applies the whole change feed to the curated book and writes the result.
-
-    The merge is a function of the book and the set of distinct changes,
-    so applying the same feed twice, or a feed delivered twice, writes the
-    same book.
-    """
-    run = new_run_dir(spark, "merge_policy_changes", out_dir)
-    book = valid_policies(raw.read_policies(spark, data_dir))
-    merged = changes.merge_policy_changes(book, raw.read_policy_changes(spark, data_dir))
-    return _bucketed(spark, merged, run, "policies_merged", buckets)
+def _updated_book(spark: SparkSession, data_dir: str, table_dir: str) -> None:
+    """Brings the policy tables at ``table_dir`` up to date with the feeds, setting them up if needed."""
+    changes = raw.read_policy_changes(spark, data_dir)
+    if AppendedTables(spark, table_dir).holds("versions"):
+        upkeep.apply_changes(spark, table_dir, changes)
+    else:
+        upkeep.start_book(spark, table_dir, valid_policies(raw.read_policies(spark, data_dir)), changes)
 
 
-def policy_history_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes the version history of every policy and returns it.
+def merge_policy_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None, table_dir: str | None = None) -> DataFrame:
+    """Applies the change feed to the curated book, in place, and returns the merged book.
 
-    The history is recomputed from the book and the whole feed, so a feed
-    with later changes appended yields the same earlier versions plus the
-    new ones. ``policybook.streaming.jobs.run_policy_change_stream`` keeps
-    the same history current as changes arrive.
+    ``table_dir`` holds the book's own tables: the first run sets them up, later ones
+    recompute only policies with new changes. The same feed applied again changes
+    nothing, and a run that was stopped can be repeated. Without it the book is built in
+    a new folder of ``out_dir``.
     """
-    run = new_run_dir(spark, "policy_history_versions", out_dir)
-    book = valid_policies(raw.read_policies(spark, data_dir))
-    history = changes.policy_history(book, raw.read_policy_changes(spark, data_dir))
-    return write_table(history, f"{run}/policy_history")
+    table_dir = table_dir or new_run_dir(spark, "merge_policy_changes", out_dir)
+    _updated_book(spark, data_dir, table_dir)
+    return upkeep.merged_book(spark, table_dir)
+
+
+def policy_history_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None, table_dir: str | None = None) -> DataFrame:
+    """Brings the version history of every policy up to date and returns it; folders as in ``merge_policy_changes``."""
+    table_dir = table_dir or new_run_dir(spark, "policy_history_versions", out_dir)
+    _updated_book(spark, data_dir, table_dir)
+    return upkeep.policy_versions(spark, table_dir)
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None,

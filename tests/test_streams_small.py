@@ -13,11 +13,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from policybook.operators.changes import merge_policy_changes
+from policybook.operators.changes import merge_policy_changes, policy_history
+from policybook.plans import appended, upkeep
 from policybook.sources.curated import curate_claims
 from policybook.sources.raw import CLAIMS_SCHEMA, POLICY_CHANGES_SCHEMA
 from policybook.streaming import jobs
-from policybook.streaming.upsert import StateTables
 
 UTC = dt.timezone.utc
 
@@ -61,8 +61,7 @@ def _same(a, b):
 def test_claim_stream_equals_batch_curation(spark, scratch_dir):
     landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
     _land(spark, CLAIM_FILES, CLAIMS_SCHEMA, landing)
-    options = jobs.StreamOptions(n_buckets=4)
-    jobs.run_claim_stream(spark, landing, state, options=options)
+    jobs.run_claim_stream(spark, landing, state)
     expected = curate_claims(spark.read.schema(CLAIMS_SCHEMA).parquet(landing))
     streamed = jobs.streamed_claims(spark, state)
     assert _same(streamed, expected)
@@ -77,9 +76,9 @@ def test_claim_stream_equals_batch_curation(spark, scratch_dir):
 def test_claim_stream_replay_counts_nothing_twice(spark, scratch_dir):
     landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
     _land(spark, CLAIM_FILES[:2], CLAIMS_SCHEMA, landing)
-    jobs.run_claim_stream(spark, landing, state, options=jobs.StreamOptions(n_buckets=4))
+    jobs.run_claim_stream(spark, landing, state)
     _land(spark, CLAIM_FILES[2:], CLAIMS_SCHEMA, landing)
-    jobs.run_claim_stream(spark, landing, state, options=jobs.StreamOptions(n_buckets=4))
+    jobs.run_claim_stream(spark, landing, state)
     total = jobs.streamed_monthly_claim_cost(spark, state).agg(F.sum("total_claim_cost")).first()[0]
     assert total == Decimal("250.00")
 
@@ -90,7 +89,7 @@ def test_change_stream_applies_changes_in_time_order(spark, scratch_dir):
     book = spark.createDataFrame(BOOK, (
         "customer_id long, vehicle_id long, policy_tenure int, purchase_date date, start_date date, "
         "end_date date, premium decimal(18,2), vehicle_class string, sales_channel string, loaded_at timestamp"))
-    jobs.run_policy_change_stream(spark, landing, state, book, options=jobs.StreamOptions(n_buckets=4))
+    jobs.run_policy_change_stream(spark, landing, state, book)
     merged = {(r.customer_id, r.vehicle_id): r for r in jobs.streamed_merged_book(spark, state).collect()}
     assert merged[(1, 10)].is_cancelled and merged[(1, 10)].end_date == dt.date(2025, 6, 1)
     new = merged[(9, 90)]
@@ -101,31 +100,69 @@ def test_change_stream_applies_changes_in_time_order(spark, scratch_dir):
     assert versions == {(1, 1), (1, 2), (9, 1), (9, 2)}
 
 
-@pytest.mark.parametrize("write", range(1, 7))
+BOOK_SCHEMA = ("customer_id long, vehicle_id long, policy_tenure int, purchase_date date, start_date date, "
+               "end_date date, premium decimal(18,2), vehicle_class string, sales_channel string, loaded_at timestamp")
+
+
+def _stop_after(monkeypatch, write: int) -> None:
+    """Makes the given write of a table the last one that happens."""
+    done, write_table = [], appended.write_table
+
+    def stop(rows, path):
+        written = write_table(rows, path)
+        done.append(path)
+        if len(done) == write:
+            raise RuntimeError("stopped")
+        return written
+
+    monkeypatch.setattr(appended, "write_table", stop)
+
+
+@pytest.mark.parametrize("write", range(1, 6))
 def test_change_stream_stopped_after_any_write_loses_nothing(spark, scratch_dir, monkeypatch, write):
-    """Writes 1 to 3 set up the book, later ones belong to the first batch and its manifest."""
+    """Writes 1 and 2 set up the book, later ones belong to the batches."""
     landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
     _land(spark, CHANGE_FILES, POLICY_CHANGES_SCHEMA, landing)
-    book = spark.createDataFrame(BOOK, (
-        "customer_id long, vehicle_id long, policy_tenure int, purchase_date date, start_date date, "
-        "end_date date, premium decimal(18,2), vehicle_class string, sales_channel string, loaded_at timestamp"))
-    options, seen, names = jobs.StreamOptions(n_buckets=4), [], StateTables._names
-
-    def stop(self, folder):
-        if not folder.endswith("/manifests"):  # listed after each table's write
-            seen.append(folder)
-            if len(seen) == write:
-                raise RuntimeError("stopped")
-        return names(self, folder)
-
-    monkeypatch.setattr(StateTables, "_names", stop)
-    with pytest.raises(Exception, match="stopped"):
-        jobs.run_policy_change_stream(spark, landing, state, book, options=options)
-    jobs.run_policy_change_stream(spark, landing, state, book, options=options)
+    book = spark.createDataFrame(BOOK, BOOK_SCHEMA)
+    with monkeypatch.context() as patched:
+        _stop_after(patched, write)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.run_policy_change_stream(spark, landing, state, book)
+    jobs.run_policy_change_stream(spark, landing, state, book)
     batch = merge_policy_changes(book, spark.read.schema(POLICY_CHANGES_SCHEMA).parquet(landing))
     assert _same(jobs.streamed_merged_book(spark, state), batch)
 
 
+@pytest.mark.parametrize("write", [1, 2, 3, 5])
+def test_claim_stream_stopped_after_any_write_counts_nothing_twice(spark, scratch_dir, monkeypatch, write):
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    _land(spark, CLAIM_FILES, CLAIMS_SCHEMA, landing)
+    with monkeypatch.context() as patched:
+        _stop_after(patched, write)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.run_claim_stream(spark, landing, state)
+    jobs.run_claim_stream(spark, landing, state)
+    assert jobs.streamed_monthly_claim_cost(spark, state).agg(F.sum("total_claim_cost")).first()[0] == Decimal("250.00")
+
+
+def test_book_is_updated_in_place_and_only_where_it_changed(spark, scratch_dir):
+    book = spark.createDataFrame(BOOK, BOOK_SCHEMA)
+    early, late = (spark.createDataFrame(sum(files, []), POLICY_CHANGES_SCHEMA) for files in (CHANGE_FILES[:1], CHANGE_FILES[1:]))
+    upkeep.start_book(spark, scratch_dir, book, early)
+    assert upkeep.merged_book(spark, scratch_dir).count() == 1
+    upkeep.apply_changes(spark, scratch_dir, late)
+    assert _same(upkeep.policy_versions(spark, scratch_dir), policy_history(book, early.union(late)))
+    files = set(spark.read.parquet(f"{scratch_dir}/versions").inputFiles())
+    upkeep.apply_changes(spark, scratch_dir, early.union(late))
+    upkeep.start_book(spark, scratch_dir, book)
+    assert set(spark.read.parquet(f"{scratch_dir}/versions").inputFiles()) == files
+    one = late.filter("change_id = 4").withColumns({"change_id": F.lit(9), "premium": F.lit(1).cast("decimal(18,2)")})
+    upkeep.apply_changes(spark, scratch_dir, one)
+    added = spark.read.parquet(*(set(spark.read.parquet(f"{scratch_dir}/versions").inputFiles()) - files))
+    assert {r.customer_id for r in added.collect()} == {9}
+    assert _same(upkeep.merged_book(spark, scratch_dir), merge_policy_changes(book, early.union(late).union(one)))
+
+
 def test_claims_reported_at_the_same_instant_both_stay(spark):
     """Two made-up claims without a reference differ in their vehicle only; one is sent twice."""
     rows = [(None, 1, vehicle, dt.date(2025, 1, 1), Decimal("10.00"), 1, _ts(2), None) for vehicle in (1, 2, 2)]
