@@ -6,8 +6,10 @@ earned policy-year, severity the average cost of a claim, and pure premium
 the claim cost per earned policy-year.
 
 The chain-ladder reserve estimates what claims of each sale cohort will
-still cost beyond what has been reported by the valuation date. Cumulative
-reported cost per cohort and months since sale forms a triangle. Each
+still cost beyond what has been reported by the valuation date. Every report
+of a claim counts in the month it arrived with what it changed, so a claim
+stands at the amount then known, whatever it was revised to later. Cumulative
+reported cost per cohort and months from sale to report forms a triangle. Each
 development month's factor is the ratio of next-month to this-month
 cumulative cost over the cohorts old enough to show both, and a cohort's
 ultimate cost is its latest cumulative cost times the product of the
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.functions.columns import KEY, MONEY_SUM, money_sum, month_index, ratio, utc_date
+from policybook.operators.ledger import book_claims
 from policybook.operators.premium import DAYS_PER_YEAR, coverage_days, daily_earning
 
 AS_OF = "2026-02-28"
@@ -68,24 +71,24 @@ def claim_frequency_severity(policies: DataFrame, claims: DataFrame, as_of: str
 def chain_ladder_reserve(policies: DataFrame, claims: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
     """Reported cost, development factor, ultimate cost and reserve per sale cohort.
 
-    Only claims of policies in the book, dated and reported (UTC date) on or
-    before ``as_of``, enter the triangle. Development is counted in months
-    from the sale month to the claim month; claims dated before the sale
-    count in month 0. A factor whose base is zero is taken as 1.
+    ``claims`` are all reports of claims with an amount, revisions included. Those of
+    policies in the book that arrived (UTC date) on or before ``as_of`` enter the
+    triangle. Development is counted in months from the sale month to the month of the
+    report; claims reported before the sale count in month 0. A factor whose base is
+    zero is taken as 1.
     """
     as_of_c = _date(as_of)
-    known = claims.filter((F.col("claim_date") <= as_of_c) & (utc_date("reported_at") <= as_of_c))
+    reports = book_claims(claims).select(*KEY, utc_date("arrived_at").alias("reported_on"), "amount").filter(F.col("reported_on") <= as_of_c)
     # A left join from the book keeps every cohort, with or without claims,
     # so the cohort list and the triangle come from one pass over the book.
-    joined = policies.select(*KEY, "purchase_date").join(
-        known.select(*KEY, "claim_date", "claim_amount"), KEY, "left")
+    joined = policies.select(*KEY, "purchase_date").join(reports, KEY, "left")
     cohort_m = month_index("purchase_date")
-    development = F.when(F.col("claim_date").isNotNull(),
-                         F.greatest(month_index("claim_date") - cohort_m, F.lit(0)))
+    development = F.when(F.col("reported_on").isNotNull(),
+                         F.greatest(month_index("reported_on") - cohort_m, F.lit(0)))
     grouped = joined.groupBy(
         F.year("purchase_date").alias("cohort_year"), F.month("purchase_date").alias("cohort_month"),
         development.alias("development"),
-    ).agg(F.sum("claim_amount").alias("cost"))
+    ).agg(F.sum("amount").alias("cost"))
     cells = grouped.filter(F.col("development").isNotNull())
     cohorts = grouped.select("cohort_year", "cohort_month").distinct()
     age = (month_index(as_of_c) - (F.col("cohort_year") * 12 + F.col("cohort_month") - 1)).cast("int")

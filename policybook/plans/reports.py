@@ -568,7 +568,8 @@ def claim_frequency_severity_by_class(spark: SparkSession, data_dir: str, as_of:
 
 def chain_ladder_reserve(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Reserve for claims not yet reported, per sale cohort, by the chain-ladder method."""
-    return actuarial.chain_ladder_reserve(*_pc(spark, data_dir), as_of)
+    reported = raw.read_claims(spark, data_dir).filter(F.col("claim_amount").isNotNull())
+    return actuarial.chain_ladder_reserve(policy_book(spark, data_dir), reported, as_of)
 
 
 # Risk ------------------------------------------------------------------------

@@ -538,12 +538,14 @@ SELECT *, {_ratio('claims', 'exposure_years')} AS frequency, {_ratio('claim_cost
 FROM X"""
 
 CHAIN_LADDER_RESERVE_SQL = f"""{CURATED},
+R AS (SELECT *, CAST(reported_at AT TIME ZONE 'UTC' AS DATE) AS reported_on, claim_amount - coalesce(CASE WHEN claim_ref IS NOT NULL THEN
+               lag(claim_amount) OVER (PARTITION BY claim_ref ORDER BY reported_at) END, 0) AS change
+      FROM (SELECT DISTINCT * FROM claims WHERE claim_amount IS NOT NULL)),
 J AS (SELECT CAST(year(purchase_date) AS INTEGER) AS cohort_year, CAST(month(purchase_date) AS INTEGER) AS cohort_month,
-             CAST(greatest((year(claim_date) * 12 + month(claim_date)) - (year(purchase_date) * 12 + month(purchase_date)),
-                           0) AS INTEGER) AS development, claim_amount
-      FROM C JOIN P USING ({KEY})
-      WHERE claim_date <= {AS_OF} AND CAST(reported_at AT TIME ZONE 'UTC' AS DATE) <= {AS_OF}),
-cells AS (SELECT cohort_year, cohort_month, development, sum(claim_amount) AS cost FROM J GROUP BY 1, 2, 3),
+             CAST(greatest((year(reported_on) * 12 + month(reported_on)) - (year(purchase_date) * 12 + month(purchase_date)),
+                           0) AS INTEGER) AS development, change
+      FROM R JOIN P USING ({KEY}) WHERE reported_on <= {AS_OF}),
+cells AS (SELECT cohort_year, cohort_month, development, sum(change) AS cost FROM J GROUP BY 1, 2, 3),
 coh AS (SELECT DISTINCT CAST(year(purchase_date) AS INTEGER) AS cohort_year,
                CAST(month(purchase_date) AS INTEGER) AS cohort_month FROM P),
 aged AS (SELECT *, CAST((2026 * 12 + 2 - 1) - (cohort_year * 12 + cohort_month - 1) AS INTEGER) AS age_months

@@ -9,7 +9,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from policybook.operators import profitability, risk
+from policybook.operators import actuarial, profitability, risk
 from policybook.plans import closing
 from policybook.sources.raw import CLAIMS_SCHEMA, POLICIES_SCHEMA
 
@@ -117,3 +117,17 @@ def test_worst_days_span_days_without_claims_and_the_year_end(spark):
 def test_subtotals_of_an_empty_book(spark):
     rows = profitability.loss_ratio_subtotals(book(spark, 0), spark.createDataFrame([], CLAIMS_SCHEMA)).collect()
     assert [tuple(r) for r in rows] == [(False, False, False, None, None, None, 0, 0, 0, None)]
+
+
+def test_chain_ladder_counts_claims_as_known_at_the_valuation_date(spark):
+    """Cohort 1 was sold in January, cohort 2 in February; valued at the end of March.
+
+    Reported by month since sale: cohort 1 has 100, 150 and 180, cohort 2 has 200 and 240.
+    The revision to 999 arrived later. The factors are (150 + 240) / (100 + 200) and 180 / 150.
+    """
+    sold = spark.createDataFrame([(1, 1, D(2025, 1, 1)), (2, 1, D(2025, 2, 1)), (3, 1, D(2025, 3, 1))], "customer_id long, vehicle_id long, purchase_date date")
+    claims = spark.createDataFrame([
+        claim("a", 1, 100, at(1, 9)), claim("a", 1, 150, at(2, 9)), claim("b", 1, 30, at(3, 9)), claim("b", 1, 30, at(3, 9)), claim("a", 1, 999, at(4, 1)),
+        claim("c", 2, 200, at(2, 9)), claim("c", 2, 240, at(3, 9)), claim("d", 3, 10, at(3, 9)), claim("e", 9, 5000, at(1, 9))], CLAIMS_SCHEMA)
+    rows = [(r.cohort_month, int(r.reported_cost), r.development_factor, r.reserve) for r in actuarial.chain_ladder_reserve(sold, claims, "2025-03-31").collect()]
+    assert rows == [(1, 180, 1.0, 0.0), (2, 240, pytest.approx(1.2), pytest.approx(48)), (3, 10, pytest.approx(1.3 * 1.2), pytest.approx(5.6))]
