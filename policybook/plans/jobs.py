@@ -1,4 +1,4 @@
-"""Whole jobs that write tables: ingest, merge and the portfolio run.
+"""Whole jobs that write tables: ingest, merge, renewal terms, rating factors, simulation and the portfolio run.
 
 Each run writes into a new folder of its own under ``out_dir`` (by default
 the shared folder named by ``spark.checkpoint.dir``), never replacing an
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policybook.functions.columns import KEY, MONEY_SUM, money_sum, ratio
-from policybook.operators import claims as claim_ops, premium, profitability
+from policybook.operators import claims as claim_ops, preparation, premium, profitability, rating, renewals, scenarios
 from policybook.operators.profitability import claim_cost_by_key
 from policybook.plans import upkeep
 from policybook.plans.appended import AppendedTables
@@ -96,6 +96,54 @@ def policy_history_versions(spark: SparkSession, data_dir: str, out_dir: str | N
     return upkeep.policy_versions(spark, table_dir)
 
 
+def add_renewal_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extends the merged book by the terms of the renewal feed and returns it.
+
+    Writes ``rejected_renewals`` (with their reason) and ``policy_terms``.
+    """
+    run = new_run_dir(spark, "add_renewal_terms", out_dir)
+    merged = merge_policy_changes(spark, data_dir, table_dir=f"{run}/book")
+    checked = write_table(renewals.checked_renewals(merged, raw.read_renewals(spark, data_dir)), f"{run}/checked_renewals")
+    write_table(checked.filter("reason is not null"), f"{run}/rejected_renewals")
+    return write_table(renewals.with_renewal_terms(merged, checked.filter("reason is null")), f"{run}/policy_terms")
+
+
+def claim_frequency_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Observed and expected claims per segment, tenure and channel, from factors fitted together.
+
+    Writes ``factors``, the factor of every level, besides the steps of the fit.
+    """
+    run = new_run_dir(spark, "claim_frequency_factors", out_dir)
+    counts = rating.claim_counts(curate_policies(raw.read_policies(spark, data_dir)), curate_claims(raw.read_claims(spark, data_dir)))
+    fitted = rating.fit_factors(write_table(counts, f"{run}/counts"), f"{run}/fit")
+    write_table(rating.factor_table(fitted), f"{run}/factors")
+    return fitted.select(*rating.RATED_BY, "policies", "claims", "expected_claims")
+
+
+def simulate_portfolio(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Simulates tenures, sale dates, terms and claims for the book's keys and reports them per tenure.
+
+    Writes ``policies``, ``claims``, ``monthly_claim_cost`` and ``by_tenure``, which is
+    returned. Claims are drawn by key and seed, so the same keys give the same tables.
+    """
+    run = new_run_dir(spark, "simulate_portfolio", out_dir)
+    keys = preparation.dense_ordinals(curate_policies(raw.read_policies(spark, data_dir)).select(*KEY), count_out="n_rows")
+    simulated = preparation.policy_terms(preparation.spread_dates(preparation.assign_bands(keys)))
+    book = write_table(simulated.drop("ordinal", "n_rows"), f"{run}/policies")
+    rules = [scenarios.CalendarRule(seed=seed), scenarios.SegmentRule(seed=seed)]
+    claims = write_table(scenarios.combine_claims(scenarios.rule_claims(book, rules)), f"{run}/claims")
+    write_table(claim_ops.monthly_claim_cost(claims), f"{run}/monthly_claim_cost")
+    by_tenure = (
+        profitability.policies_with_claim_cost(book, claims, ["policy_tenure", "premium"]).groupBy("policy_tenure")
+        .agg(F.count(F.lit(1)).alias("policies"), money_sum("premium").alias("total_premium"),
+             F.sum("claims").cast("bigint").alias("claims"), money_sum("claim_cost").alias("total_claim_cost"),
+             F.sum(F.col("premium") * F.col("claims")).alias("_row_premium"))
+        .withColumns({"loss_ratio_book": ratio("total_claim_cost", "total_premium"),
+                      "loss_ratio_claim_rows": ratio("total_claim_cost", "_row_premium")})
+        .drop("_row_premium"))
+    return write_table(by_tenure, f"{run}/by_tenure")
+
+
 def portfolio_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    as_of: str = AS_OF, amount: float | Decimal = 10_000, growth: float = 0.05,
                    buckets: int | None = None) -> DataFrame:

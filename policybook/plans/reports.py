@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from policybook.functions.columns import KEY
 from policybook.operators import (
-    actuarial, approximate, changes, claims as claim_ops, customers, development, exposure, preparation, premium,
+    actuarial, approximate, changes, claims as claim_ops, customers, development, exposure, forecast, preparation, premium,
     profitability, quality, renewals, risk, scenarios, scoring,
 )
 from policybook.sources import raw
@@ -597,3 +597,8 @@ def worst_seven_days_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def simulate_claim_cost_distribution(spark: SparkSession, data_dir: str, trials: int = 2000, seed: int = SEED) -> DataFrame:
     """Claim cost and loss ratio that a like book exceeds by chance, at several probabilities."""
     return risk.simulate_claim_cost(*_pc(spark, data_dir), trials, seed)
+
+
+def runoff_profit_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF, growth: float = GROWTH) -> DataFrame:
+    """Premium still to be earned, claims to expect and profit, per month until the last cover ends."""
+    return forecast.runoff_profit_forecast(*_pc(spark, data_dir), as_of, growth)

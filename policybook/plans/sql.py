@@ -648,3 +648,58 @@ W AS (SELECT d.claim_date AS first_day, count(*) AS claims, {_money('sum(C.claim
       FROM (SELECT DISTINCT claim_date FROM C) AS d JOIN C ON C.claim_date BETWEEN d.claim_date AND d.claim_date + 6 GROUP BY 1)
 SELECT CAST(year(first_day) AS INTEGER) AS claim_year, first_day, claims, total_claim_cost FROM W
 QUALIFY row_number() OVER (PARTITION BY year(first_day) ORDER BY total_claim_cost DESC, first_day) = 1"""
+
+# Forecast, renewal terms, simulation and bursts ------------------------------------
+
+RUNOFF_PROFIT_FORECAST_SQL = f"""{CURATED},
+D AS (SELECT vehicle_class, sum(greatest(0, least(365 * policy_tenure, date_diff('day', start_date, {AS_OF})))) AS past_days
+      FROM P GROUP BY vehicle_class),
+L AS (SELECT vehicle_class, CAST(sum(claim_amount) AS DOUBLE) AS cost FROM P JOIN C USING ({KEY})
+      WHERE claim_date >= start_date AND claim_date < start_date + 365 * policy_tenure AND claim_date < {AS_OF} GROUP BY vehicle_class),
+Q AS (SELECT D.vehicle_class, coalesce(cost / nullif(past_days, 0), 0) AS daily
+      FROM D LEFT JOIN L ON D.vehicle_class IS NOT DISTINCT FROM L.vehicle_class),
+N AS (SELECT CAST(d AS DATE) AS day, vehicle_class, count(*) AS n, sum(CAST(premium AS DOUBLE) / (365 * policy_tenure)) AS earned
+      FROM P, unnest(generate_series(greatest(start_date, {AS_OF}), start_date + 365 * policy_tenure - 1, INTERVAL 1 DAY)) AS g(d)
+      GROUP BY ALL),
+M AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, sum(earned) AS earned_premium,
+             sum(n * daily * pow(1.05, (date_diff('month', DATE '2026-02-01', day) // 12))) AS expected_claim_cost
+      FROM N JOIN Q ON N.vehicle_class IS NOT DISTINCT FROM Q.vehicle_class GROUP BY ALL)
+SELECT *, earned_premium - expected_claim_cost AS profit,
+       sum(earned_premium - expected_claim_cost) OVER (ORDER BY month) AS cumulative_profit
+FROM M"""
+
+ADD_RENEWAL_TERMS_SQL = f"""{WITH_VERSIONS},
+B AS (SELECT * FROM V WHERE is_current),
+R AS (SELECT r.* FROM renewals AS r JOIN B USING ({KEY})
+      WHERE NOT B.is_cancelled AND r.start_date IS NOT NULL AND r.premium >= 0 AND r.policy_tenure BETWEEN 1 AND 4
+      QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY renewed_at DESC, renewal_id DESC) = 1)
+SELECT {KEY}, 1 AS term, policy_tenure, start_date, end_date, premium, vehicle_class, CAST(NULL AS BIGINT) AS gap_days FROM B
+UNION ALL
+SELECT {KEY}, 2, R.policy_tenure, R.start_date, CAST(R.start_date + to_months(12 * R.policy_tenure) AS DATE), R.premium,
+       B.vehicle_class, date_diff('day', B.end_date, R.start_date)
+FROM R JOIN B USING ({KEY})"""
+
+SIMULATE_PORTFOLIO_SQL = f"""{CURATED},
+O AS (SELECT {KEY}, row_number() OVER (ORDER BY {KEY}) AS i, count(*) OVER () AS n FROM P),
+T AS (SELECT {KEY}, CASE WHEN i <= floor(n * 0.2) THEN 1 WHEN i <= floor(n * 0.5) THEN 2 WHEN i <= floor(n * 0.9) THEN 3 ELSE 4 END
+             AS policy_tenure, DATE '2024-01-01' + CAST((i - 1) // greatest(1, n // 365) AS INTEGER) AS sold FROM O),
+S AS (SELECT policy_tenure, 100 * policy_tenure AS premium,
+             CAST(day(sold) IN (7, 14, 21, 28) AND {_keep('0.3', "'42'", "'calendar'")} AS INTEGER)
+             + CAST(policy_tenure = 4 AND {_keep('0.1', "'42'", "'window'")} AS INTEGER) AS claims FROM T)
+SELECT policy_tenure, count(*) AS policies, {_money('sum(premium)')} AS total_premium, CAST(sum(claims) AS BIGINT) AS claims,
+       {_money('10000 * sum(claims)')} AS total_claim_cost, {_ratio('10000 * sum(claims)', 'sum(premium)')} AS loss_ratio_book,
+       {_ratio('10000 * sum(claims)', 'sum(premium * claims)')} AS loss_ratio_claim_rows
+FROM S GROUP BY policy_tenure"""
+
+CLAIM_BURSTS_SQL = f"""
+WITH R AS (
+  SELECT * FROM (SELECT * FROM claims WHERE claim_ref IS NOT NULL AND customer_id IS NOT NULL AND claim_amount IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY claim_ref ORDER BY reported_at) = 1
+  UNION ALL
+  SELECT DISTINCT * FROM claims WHERE claim_ref IS NULL AND customer_id IS NOT NULL AND claim_amount IS NOT NULL),
+G AS (SELECT *, coalesce(reported_at - lag(reported_at) OVER by_time > INTERVAL 168 HOURS, true) AS opens FROM R
+      WINDOW by_time AS (PARTITION BY customer_id ORDER BY reported_at)),
+N AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY customer_id ORDER BY reported_at) AS burst FROM G)
+SELECT customer_id, min(reported_at) AS first_reported_at, max(reported_at) AS last_reported_at, count(*) AS claims,
+       count(DISTINCT vehicle_id) AS vehicles, {_money('sum(claim_amount)')} AS total_claim_cost
+FROM N GROUP BY customer_id, burst HAVING count(*) >= 2"""

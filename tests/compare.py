@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("policies", "claims", "policy_changes", "claim_rules", "rate_card", "orders", "lineitem")
+TABLES = ("policies", "claims", "policy_changes", "claim_rules", "rate_card", "renewals", "orders", "lineitem")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

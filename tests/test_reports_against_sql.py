@@ -94,6 +94,7 @@ CASES = [
     (reports.claim_terms_at_loss, sql.CLAIM_TERMS_AT_LOSS_SQL),
     (reports.time_to_first_claim, sql.TIME_TO_FIRST_CLAIM_SQL),
     (reports.worst_seven_days_by_year, sql.WORST_SEVEN_DAYS_BY_YEAR_SQL),
+    (reports.runoff_profit_forecast, sql.RUNOFF_PROFIT_FORECAST_SQL),
 ]
 
 JOB_CASES = [
@@ -102,6 +103,8 @@ JOB_CASES = [
     (jobs.merge_policy_changes, sql.MERGE_POLICY_CHANGES_SQL),
     (jobs.policy_history_versions, sql.POLICY_HISTORY_VERSIONS_SQL),
     (jobs.portfolio_kpis, sql.PORTFOLIO_KPIS_SQL),
+    (jobs.add_renewal_terms, sql.ADD_RENEWAL_TERMS_SQL),
+    (jobs.simulate_portfolio, sql.SIMULATE_PORTFOLIO_SQL),
     (closing.month_end_close, sql.MONTH_END_CLOSE_SQL),
 ]
 
