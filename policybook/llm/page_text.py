@@ -3,15 +3,18 @@
 Every element of a page gets a density: its characters per tag, adjusted so
 that text inside links counts against it. The density sum of an element adds
 up its children's densities, and is largest for the element that directly
-holds the article's paragraphs. From there the choice widens to the parents
-whose kept children all stay above a threshold: the lowest density met on the
+holds the article's paragraphs. On the way from there to the body, or to the
+page's <main> or <article>, the elements beside the path are judged: those as
+dense as a threshold belong to the text, and so do headlines, leads and further
+paragraphs. Columns of links don't. The threshold is the lowest density met on the
 path from that element to the body.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments are left out before densities are computed. An
 element that holds the page's <main> or longest <article> stays, whatever its
 name, and on a page without them one that holds most of the text: layouts name
-wrappers after the parts beside the article.
+wrappers after the parts beside the article. An element with adverts or comments
+anywhere in its name goes too, unless it holds most of the text around it.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from __future__ import annotations
 import html as entities
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,7 +36,7 @@ LEFT_OUT = frozenset("head script style noscript template title nav footer aside
 #: Those of them that may be wrapped around an article all the same; a head without an end tag holds the whole page.
 WRAPPERS = frozenset(["head", "form"])
 #: Parts of a page that are never wrapped around its article, however long they are.
-_APART = r"ads?|advert[^\W_]*|sponsor[^\W_]*|cookies?|consent|comments?|respond|disqus"
+_APART = r"ads?|adsby[^\W_]*|advert[^\W_]*|sponsor[^\W_]*|cookies?|consent|comments?|respond|disqus"
 _OTHER = (_APART + r"|promo[^\W_]*|banner|sidebar|side|menu|nav[^\W_]*|breadcrumbs?|header|masthead|footer|notice|notification|alert|popup|modal|"
           r"subscribe|signup|login|search|share|sharing|social|newsletter|related|recommended|widget|complementary|contentinfo|pagination|pager")
 #: Words that such a name may have besides; any other word makes it the name of something else, like ``has-sidebar``.
@@ -40,7 +44,12 @@ _BESIDES = (r"site|main|primary|secondary|global|top|bottom|left|right|upper|low
             r"wrapper|list|links?|items?|buttons?|icons?|posts|form|body|text|title|slot|unit|\d+")
 #: Whole names (a class, id or role) that mark an element as something other than the article.
 MARKED_OUT = re.compile(rf"(?:(?:{_BESIDES})[_-]+)*(?:{_OTHER})(?:[_-]+(?:{_OTHER}|{_BESIDES}))*", re.I)
-MARKED_APART = re.compile(rf"(?:(?:{_BESIDES})[_-]+)*(?:{_APART})(?:[_-]+(?:{_OTHER}|{_BESIDES}))*", re.I)
+MARKED_APART = re.compile(rf"(?:(?:{_BESIDES}|readers?|users?|visitors?|posts?|article|entry|story|wp|google)[_-]+)*(?:{_APART})(?:[_-]+(?:{_OTHER}|{_BESIDES}))*", re.I)
+#: Names that speak of adverts or comments among other words, like ``comments-open``.
+MENTIONS_APART = re.compile(rf"(?:.*[_-])?(?:{_APART})(?:[_-].*)?", re.I)
+HEADINGS = frozenset("h1 h2 h3".split())
+#: Characters outside links from which an element after the text is a part of it, not a closing line of the page.
+PARAGRAPH = 80
 #: Elements that hold text without a block of their own.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
@@ -52,16 +61,18 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "th": {"td", "th"}, "option": {"option"}}
 HELD_BY = frozenset("body article section main div table ul ol dl blockquote td th aside form".split())
 
+#: A comment, declaration or tag. Where quotes don't close, a tag ends at the next ``>``.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?=>)|[^>]*+)>", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "names", "out", "plain", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "children", "names", "out", "held", "plain", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
     def __init__(self, tag: str, parent: Node | None, names: list[str]):
         self.tag, self.parent, self.names, self.out, self.plain = tag, parent, names, False, 0
+        self.held = parent is not None and (parent.held or parent.tag in ("article", "main"))
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
@@ -70,8 +81,19 @@ class Node:
 def parse(page: str) -> tuple[Node, list[Node]]:
     """The page's element tree, forgiving of missing end tags, and its nodes in page order."""
     root = node = Node("body", None, [])
-    nodes, at = [root], 0
-    while found := _TAG.search(page, at):
+    nodes, at, last = [root], 0, page.rfind(">") + 1
+    opened = Counter()  # open elements by tag, so that a stray tag need not look for them
+
+    def leave(until: Node) -> Node:
+        """Closes all open elements up to ``until`` and gives its parent."""
+        up = node
+        while up is not until:
+            opened[up.tag] -= 1
+            up = up.parent
+        opened[until.tag] -= 1
+        return until.parent
+
+    while found := _TAG.search(page, at, last):
         if found.start() > at:
             node.children.append(page[at:found.start()])
         at = found.end()
@@ -80,21 +102,23 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             continue
         tag = tag.lower()
         if closing:
-            up = node
-            while up is not None and up.tag != tag:
-                up = up.parent
-            if up is not None and up.parent is not None:
-                node = up.parent
+            if opened[tag] > 0:
+                up = node
+                while up.tag != tag:
+                    up = up.parent
+                node = leave(up)
             continue
         if tag in ("html", "body"):
             continue
         ended = ENDED_BY.get(tag) or (None if tag in INLINE else {"p"})
-        up, last = node, None
-        while ended and up is not None and up.tag not in HELD_BY - ended:
-            if up.tag in ended:
-                last = up
-            up = up.parent
-        node = last.parent if last is not None else node
+        if ended and any(opened[name] > 0 for name in ended):
+            up, outermost, holders = node, None, HELD_BY - ended
+            while up is not None and up.tag not in holders:
+                if up.tag in ended:
+                    outermost = up
+                up = up.parent
+            if outermost is not None:
+                node = leave(outermost)
         child = Node(tag, node, [name for found in _NAMES.findall(attributes) for name in "".join(found).split()] if attributes else [])
         node.children.append(child)
         nodes.append(child)
@@ -103,6 +127,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
             node = child
+            opened[tag] += 1
     if at < len(page):
         node.children.append(page[at:])
     return root, nodes
@@ -127,7 +152,8 @@ def leave_out(nodes: list[Node]) -> None:
             node = node.parent
     for node in nodes[1:]:
         most = not holders and node not in apart and 2 * node.plain > nodes[0].plain
-        node.out = node.parent.out or _other(node) and not (node in around or most)
+        mentions = 2 * node.plain <= node.parent.plain and any(map(MENTIONS_APART.fullmatch, node.names))
+        node.out = node.parent.out or (mentions or _other(node)) and not (node in around or most)
 
 
 def _other(node: Node) -> bool:
@@ -139,10 +165,7 @@ def _other(node: Node) -> bool:
     if node.tag != "header" and not any(map(MARKED_OUT.fullmatch, node.names)):
         return False
     if node.tag == "header" or "header" in node.names:
-        parent = node.parent
-        while parent is not None and parent.tag not in ("article", "main"):
-            parent = parent.parent
-        return parent is None  # an article's own header holds its headline
+        return not node.held  # an article's own header holds its headline
     return True
 
 
@@ -174,22 +197,38 @@ def measure(nodes: list[Node]) -> None:
 
 
 def article(nodes: list[Node]) -> Node:
-    """The element that holds the page's main text."""
+    """The element that holds the page's main text; what doesn't belong to the text in it is marked as out."""
     best = max((n for n in nodes if not n.out), key=lambda n: n.density_sum)
     if not best.density_sum:
         return nodes[0]
-    path, up = [], best
+    path, up = [best], best.parent
     while up is not None:
         path.append(up)
         up = up.parent
     threshold = min(n.density for n in path)
-    for node in reversed(path):
-        if node.tag in ("article", "main"):
-            return node
-    while best.parent is not None and all(
-            c.density >= threshold for c in best.parent.children if not isinstance(c, str) and not c.out and c.chars):
-        best = best.parent
-    return best
+    named = [i for i, n in enumerate(path) if n.tag in ("article", "main")]
+    top = named[-1] if named else 0
+    for i, (inner, outer) in enumerate(zip(path, path[1:]), 1):
+        before, within = True, bool(named) and i <= named[-1]
+        for child in outer.children:
+            if child is inner:
+                before = False
+            elif not isinstance(child, str) and not child.out and child.chars:
+                linked = 2 * child.link_chars > child.chars
+                if within:
+                    child.out = linked and child.link_tags > 2 and child.density < threshold
+                elif named or linked or not (child.density >= threshold or _belongs(child, before)):
+                    child.out = True
+                else:
+                    top = i
+    return path[top]
+
+
+def _belongs(node: Node, before: bool) -> bool:
+    """Whether an element before or after the text is its headline, lead or another paragraph."""
+    if node.chars - node.link_chars >= PARAGRAPH:
+        return True
+    return before and (node.tag in HEADINGS or any(not isinstance(c, str) and c.tag in HEADINGS for c in node.children))
 
 
 def text_of(top: Node) -> str:

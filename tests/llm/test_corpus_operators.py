@@ -10,6 +10,7 @@ import collections
 import gzip
 import hashlib
 import random
+import time
 import tracemalloc
 import zlib
 
@@ -118,6 +119,32 @@ def test_wrappers_named_after_other_parts_keep_the_article(wrapper, inner):
                                          "Second paragraph of the article, also of some length.")
 
 
+#: Made-up pages; the text is HEADLINE and the paragraphs of STORY each time.
+STORY = "".join(f"<p>Paragraph {i} tells a long and quiet story about the river, the bridge and the town.</p>" for i in range(5))
+LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>Another page {i}</a></li>" for i in range(8)) + "</ul>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div><h1>Headline</h1><div>{STORY}</div></div>{LINKS}",
+    f"<div><div><h1>Headline</h1></div><div>{STORY}</div>{LINKS}<div>(c) The firm</div></div>",
+    f"<article><h1>Headline</h1>{STORY}<div class='adsbygoogle'>Buy</div><div class='wp-block-ad'>Buy</div></article>",
+    f"<article><h1>Headline</h1>{STORY}<div class='reader-comments'><p>First!</p></div><div id='user-comments'>No</div></article>",
+    f"<main><div><h1>Headline</h1>{STORY}</div><div>{LINKS}</div></main>",
+    f"<article><div class='entry comments-open'><h1>Headline</h1>{STORY}</div></article>",
+], ids=["headline beside", "headline apart", "adverts", "comments", "link column", "name of the wrapper"])
+def test_headline_and_text_without_the_rest(page):
+    lines = page_text.main_text(f"<body>{page}</body>").split("\n")
+    assert lines[0] == "Headline" and len(lines) == 6 and lines[5].startswith("Paragraph 4")
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<!" * 500_000, "<a \"x" * 200_000 + ">", "<span>" * 80_000 + "</b>" * 80_000],
+                         ids=["open tags", "declarations", "quotes", "stray end tags"])
+def test_long_broken_markup_takes_seconds(page):
+    began = time.process_time()
+    page_text.main_text(page)
+    assert time.process_time() - began < 20
+
+
 def test_languages_on_held_out_documents(spark, sf001, docs):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     found = queries.document_languages(spark, sf001).join(table.select("doc_id", "lang"), "doc_id").where("held_out").collect()
