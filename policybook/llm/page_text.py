@@ -6,8 +6,8 @@ up its children's densities, and is largest for the element that directly
 holds the article's paragraphs. On the way from there to the body, or to the
 page's <main> or <article>, the elements beside the path are judged: those as
 dense as a threshold belong to the text, and so do headlines, leads and further
-paragraphs. Columns of links don't. The threshold is the lowest density met on the
-path from that element to the body.
+paragraphs. Columns of links don't. The threshold is the lowest density met so far on
+the path from that element to the body.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments are left out before densities are computed. An
@@ -205,10 +205,11 @@ def article(nodes: list[Node]) -> Node:
     while up is not None:
         path.append(up)
         up = up.parent
-    threshold = min(n.density for n in path)
     named = [i for i, n in enumerate(path) if n.tag in ("article", "main")]
     top = named[-1] if named else 0
+    threshold = best.density
     for i, (inner, outer) in enumerate(zip(path, path[1:]), 1):
+        threshold = min(threshold, inner.density)
         before, within = True, bool(named) and i <= named[-1]
         for child in outer.children:
             if child is inner:
