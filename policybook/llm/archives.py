@@ -34,14 +34,14 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 #: What decides which of equal payloads is kept, and what is shuffled of each record.
 _DECIDING = "rank long, place string, uri string, date string, digest string, size long, id string"
-_CONVERTED = "place string, digest string, size long, response binary"
+_CONVERTED = "digest string, size long, response binary"
 _WARC = ("record_id string, record_type string, target_uri string, date string, payload_digest string, "
          "payload_bytes long, refers_to string, http_headers string, payload binary")
 
 
 def gzip_member(data: bytes) -> bytes:
     """``data`` as one gzip member, the same bytes on every run."""
-    packer = zlib.compressobj(1, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(4, zlib.DEFLATED, 31, 9)
     return packer.compress(data) + packer.flush()
 
 
@@ -150,7 +150,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank_header:
                             headers = _capture(header["url"], date, labelled, len(payload), identifier)
                             headers |= {"WARC-IP-Address": header["ip"], "WARC-Block-Digest": f"sha1:{digest(block)}"}
                             row["response"] = gzip_member(_warc("response", headers, block))
-                        found.append(row)
+                        found.append({name: row[name] for name in schema.names})
                         held += len(block)
                         if held > 4_000_000:
                             yield pa.RecordBatch.from_pylist(found, schema)
@@ -166,7 +166,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank_header:
     kept = (read(False).where(F.col("size") >= least_bytes).groupBy("digest")
             .agg(F.max(F.struct("rank", "place", "id", "uri", "date")).alias("kept"), F.count("*").alias("n"))
             .where("n > 1")
-            .select("digest", F.col("kept.place").alias("original"), F.col("kept.id").alias("original_id"),
+            .select("digest", F.col("kept.id").alias("original_id"),
                     F.col("kept.uri").alias("original_uri"), F.col("kept.date").alias("original_date")))
     records = read(True)
 
@@ -176,12 +176,16 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank_header:
         for batch in batches:
             out = []
             for r in batch.to_pylist():
-                if r["original"] is None or r["original"] == r["place"]:
+                if r["original_id"] is None:
                     out.append(r["response"])
                     continue
                 head, _, block = gzip.decompress(r["response"]).partition(b"\r\n\r\n")
                 uri, date, identifier = (_header(head, f"WARC-{name}") for name in ("Target-URI", "Date", "Record-ID"))
-                headers = _capture(uri, date, r["digest"], r["size"], identifier[len("<urn:uuid:"):-1]) | {
+                identifier = identifier[len("<urn:uuid:"):-1]
+                if identifier == r["original_id"]:
+                    out.append(r["response"])
+                    continue
+                headers = _capture(uri, date, r["digest"], r["size"], identifier) | {
                     "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:uuid:{r['original_id']}>",
                     "WARC-Refers-To-Target-URI": r["original_uri"], "WARC-Refers-To-Date": r["original_date"]}
                 out.append(gzip_member(_warc("revisit", headers, _http(block)[0])))
