@@ -167,3 +167,20 @@ def test_claims_reported_at_the_same_instant_both_stay(spark):
     """Two made-up claims without a reference differ in their vehicle only; one is sent twice."""
     rows = [(None, 1, vehicle, dt.date(2025, 1, 1), Decimal("10.00"), 1, _ts(2), None) for vehicle in (1, 2, 2)]
     assert curate_claims(spark.createDataFrame(rows, CLAIMS_SCHEMA)).count() == 2
+
+
+def _batches(spark, state) -> int:
+    return spark.read.parquet(f"{state}/batches").count()
+
+
+def test_long_claim_feed_is_read_in_few_batches(spark, scratch_dir):
+    """Each of nine made-up files revises one claim and reports another."""
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    _land(spark, [[(ref, 1, 10, dt.date(2025, 1, 1), Decimal(day), 1, _ts(day), None) for ref in ("CLM0", f"CLM{day}")]
+                  for day in range(1, 10)], CLAIMS_SCHEMA, landing)
+    book = spark.createDataFrame(BOOK, BOOK_SCHEMA)
+    jobs.run_claim_stream(spark, landing, state, policies=book)
+    assert _batches(spark, state) <= 1 + 4  # the first holds the book
+    total = jobs.streamed_claim_cost_by_tenure(spark, state).first()
+    assert (total.total_claim_cost, total.matched_claims) == (Decimal("54.00"), 10)
+    assert _same(jobs.streamed_claims(spark, state), curate_claims(spark.read.schema(CLAIMS_SCHEMA).parquet(landing)))
