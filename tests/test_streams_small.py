@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from policybook.operators.changes import merge_policy_changes, policy_history
 from policybook.plans import appended, upkeep
 from policybook.sources.curated import curate_claims
-from policybook.sources.raw import CLAIMS_SCHEMA, POLICY_CHANGES_SCHEMA
+from policybook.sources.raw import CLAIMS_SCHEMA, POLICIES_SCHEMA, POLICY_CHANGES_SCHEMA
 from policybook.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -184,3 +184,14 @@ def test_long_claim_feed_is_read_in_few_batches(spark, scratch_dir):
     total = jobs.streamed_claim_cost_by_tenure(spark, state).first()
     assert (total.total_claim_cost, total.matched_claims) == (Decimal("54.00"), 10)
     assert _same(jobs.streamed_claims(spark, state), curate_claims(spark.read.schema(CLAIMS_SCHEMA).parquet(landing)))
+
+
+def test_long_policy_extract_is_read_in_few_batches(spark, scratch_dir):
+    """Each of nine made-up files loads one policy again, sold a day later, and adds another."""
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    _land(spark, [[(1, vehicle, 1, f"2024-01-0{day}", dt.date(2025, 1, 1), dt.date(2026, 1, 1), Decimal(day), "taxi", "agent", _ts(day))
+                   for vehicle in (0, day)] for day in range(1, 10)], POLICIES_SCHEMA, landing)
+    jobs.run_policy_stream(spark, landing, state)
+    assert _batches(spark, state) <= 4
+    sales = [(r.purchase_date.day, r.policies, int(r.premium)) for r in jobs.streamed_policy_sales_daily(spark, state).collect()]
+    assert sales == [*((day, 1, day) for day in range(1, 9)), (9, 2, 18)]
