@@ -195,3 +195,17 @@ def test_long_policy_extract_is_read_in_few_batches(spark, scratch_dir):
     assert _batches(spark, state) <= 4
     sales = [(r.purchase_date.day, r.policies, int(r.premium)) for r in jobs.streamed_policy_sales_daily(spark, state).collect()]
     assert sales == [*((day, 1, day) for day in range(1, 9)), (9, 2, 18)]
+
+
+def test_long_change_feed_is_applied_in_few_batches(spark, scratch_dir):
+    """Nine made-up files each change the premium of one policy, which the book holds in two loads."""
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    _land(spark, [[(day, 1, 10, "update", _ts(day + 1), None, None, Decimal(day), None, None)] for day in range(1, 10)],
+          POLICY_CHANGES_SCHEMA, landing)
+    book = spark.createDataFrame([*BOOK, (*BOOK[0][:6], Decimal("90.00"), "van", "agent", _ts(1, 5))], BOOK_SCHEMA)
+    upkeep.start_book(spark, state, book)
+    none = spark.createDataFrame([], POLICY_CHANGES_SCHEMA)
+    assert _same(upkeep.policy_versions(spark, state), policy_history(book, none))
+    jobs.run_policy_change_stream(spark, landing, state, book)
+    assert _batches(spark, state) <= 1 + 4  # the first holds the book
+    assert _same(jobs.streamed_policy_history(spark, state), policy_history(book, spark.read.schema(POLICY_CHANGES_SCHEMA).parquet(landing)))
