@@ -217,7 +217,7 @@ def score_texts(docs: DataFrame, trains: Column, text: str = "text", keep: tuple
                     names=["part", "chunk", "grams", "counts"])
 
     grams = packed.select("chunk", "docs").mapInArrow(listed, "part int, chunk long, grams binary, counts binary")
-    totals = write_table(grams.repartition(n_parts, "part").sortWithinPartitions("part").mapInArrow(
+    totals = write_table(grams.repartitionById(n_parts, "part").sortWithinPartitions("part").mapInArrow(
         lambda batches: map(_corpus_totals, grouped(batches)), "chunk long, part int, data binary, tokens long, words long"), f"{folder}/totals")
     n_tokens, n_words = (n or 0 for n in totals.agg(F.sum("tokens"), F.sum("words")).first())
     schema = docs.select(*keep, *(F.lit(0).cast("long").alias(n) for n in ("n_tokens", "n_known", "train_tokens")),
