@@ -209,3 +209,15 @@ def test_long_change_feed_is_applied_in_few_batches(spark, scratch_dir):
     jobs.run_policy_change_stream(spark, landing, state, book)
     assert _batches(spark, state) <= 1 + 4  # the first holds the book
     assert _same(jobs.streamed_policy_history(spark, state), policy_history(book, spark.read.schema(POLICY_CHANGES_SCHEMA).parquet(landing)))
+
+
+def test_long_claim_backlog_after_a_stop_takes_few_batches(spark, scratch_dir):
+    """Eight made-up files wait while the stream is down; all of them revise one claim."""
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    files = [[("CLM1", 1, 10, dt.date(2025, 1, 1), Decimal(day), 1, _ts(day), None)] for day in range(1, 10)]
+    _land(spark, files[:1], CLAIMS_SCHEMA, landing)
+    jobs.run_claim_stream(spark, landing, state)
+    _land(spark, files[1:], CLAIMS_SCHEMA, landing)
+    jobs.run_claim_stream(spark, landing, state)
+    assert _batches(spark, state) <= 1 + 4
+    assert [r.claim_amount for r in jobs.streamed_claims(spark, state).collect()] == [Decimal("9.00")]
