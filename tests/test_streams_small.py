@@ -18,6 +18,7 @@ from policybook.plans import appended, upkeep
 from policybook.sources.curated import curate_claims
 from policybook.sources.raw import CLAIMS_SCHEMA, POLICIES_SCHEMA, POLICY_CHANGES_SCHEMA
 from policybook.streaming import jobs
+from test_plans import plan_text
 
 UTC = dt.timezone.utc
 
@@ -221,3 +222,29 @@ def test_long_claim_backlog_after_a_stop_takes_few_batches(spark, scratch_dir):
     jobs.run_claim_stream(spark, landing, state)
     assert _batches(spark, state) <= 1 + 4
     assert [r.claim_amount for r in jobs.streamed_claims(spark, state).collect()] == [Decimal("9.00")]
+
+
+def test_claims_are_written_as_they_arrive_and_compared_in_one_shuffle(spark, scratch_dir, monkeypatch):
+    """Two made-up files: the second repeats one claim, revises another and reports a third."""
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    claims = [(ref, 1, 10, dt.date(2025, 1, 1), Decimal(amount), 1, _ts(day), None)
+              for ref, amount, day in (("CLM1", 10, 1), ("CLM2", 20, 1), ("CLM1", 10, 1), ("CLM2", 25, 2), ("CLM3", 30, 2))]
+    _land(spark, [claims[:2], claims[2:]], CLAIMS_SCHEMA, landing)
+    writes, compared, write_table, totals = [], [], appended.write_table, jobs._totals
+
+    def write(rows, path):
+        if "/claims/" in path:
+            writes.append(plan_text(rows).count("Exchange hashpartitioning"))
+        return write_table(rows, path)
+
+    def total(changed, by, amount):
+        compared.append((plan_text(changed).count("Exchange hashpartitioning"), sorted((int(r.claim_amount), r.sign) for r in changed.collect())))
+        return totals(changed, by, amount)
+
+    monkeypatch.setattr(appended, "write_table", write)
+    monkeypatch.setattr(jobs, "_totals", total)
+    jobs.run_claim_stream(spark, landing, state)
+    assert writes == [0, 0]
+    assert [rows for _, rows in compared] == [[(10, 1), (20, 1)], [(20, -1), (25, 1), (30, 1)]]
+    assert compared[1][0] == 1
+    assert [int(r.total_claim_cost) for r in jobs.streamed_monthly_claim_cost(spark, state).collect()] == [65]
